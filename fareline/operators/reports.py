@@ -112,6 +112,89 @@ def pickup_period_summary(clean: DataFrame) -> DataFrame:
     return order_report(agg, ["pickup_period"], count_column="trip_count")
 
 
+REPORT_KEYS = {
+    "trips_by_hour": ("pickup_hour",),
+    "payment_type_summary": ("payment_type",),
+    "distance_bucket_summary": ("trip_distance_bucket",),
+    "monthly_revenue": ("pickup_month",),
+    "weekend_bucket_summary": ("is_weekend", "trip_distance_bucket"),
+}
+
+
+def report_bundle(clean: DataFrame) -> dict[str, DataFrame]:
+    """The five trip reports from one scan of ``clean``.
+
+    A single grouping-sets aggregate computes every report's groups at once
+    (tasks pre-aggregate, so at most a few dozen rows per task are shuffled).
+    Its result is small, so it is cached and each report is a filter over it.
+    """
+    keys = sorted({k for ks in REPORT_KEYS.values() for k in ks})
+    sets = [[F.col(k) for k in ks] for ks in REPORT_KEYS.values()]
+    bundle = (
+        clean.groupingSets(
+            sets,
+            *[F.col(k) for k in keys],
+        )
+        .agg(
+            F.grouping_id().alias("_gid"),
+            _trip_count(),
+            F.avg("fare_amount").alias("_fare"),
+            F.avg("trip_duration_minutes").alias("_duration"),
+            F.avg("trip_distance").alias("_distance"),
+            F.avg("total_amount").alias("_total"),
+            F.avg("tip_amount").alias("_tip"),
+            F.sum("total_amount").alias("_revenue"),
+        )
+        .cache()
+    )
+
+    def gid(ks: tuple[str, ...]) -> int:
+        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in ks)
+
+    def part(name: str) -> DataFrame:
+        return bundle.filter(F.col("_gid") == gid(REPORT_KEYS[name]))
+
+    r = round_half_up
+    return {
+        "trips_by_hour": order_report(
+            part("trips_by_hour").select(
+                "pickup_hour", "trip_count", r("_fare").alias("avg_fare"),
+                r("_duration").alias("avg_duration_minutes"), r("_distance").alias("avg_distance"),
+            ),
+            ["pickup_hour"],
+        ),
+        "payment_type_summary": order_report(
+            part("payment_type_summary").select(
+                "payment_type", "trip_count", r("_total").alias("avg_total_amount"),
+                r("_tip").alias("avg_tip_amount"), r("_distance").alias("avg_distance"),
+            ),
+            ["payment_type"],
+            count_column="trip_count",
+        ),
+        "distance_bucket_summary": order_report(
+            part("distance_bucket_summary").select(
+                "trip_distance_bucket", "trip_count", r("_fare").alias("avg_fare"),
+                r("_duration").alias("avg_duration_minutes"),
+            ),
+            ["trip_distance_bucket"],
+        ),
+        "monthly_revenue": order_report(
+            part("monthly_revenue").select(
+                "pickup_month", "trip_count", r("_revenue").alias("total_revenue"),
+                r("_total").alias("avg_total_amount"), r("_distance").alias("avg_distance"),
+            ),
+            ["pickup_month"],
+        ),
+        "weekend_bucket_summary": order_report(
+            part("weekend_bucket_summary").select(
+                "is_weekend", "trip_distance_bucket", "trip_count", r("_fare").alias("avg_fare"),
+                r("_duration").alias("avg_duration_minutes"),
+            ),
+            ["is_weekend", "trip_distance_bucket"],
+        ),
+    }
+
+
 def class_distribution(df: DataFrame, column: str) -> DataFrame:
     """Rows per class, largest first, ties by class ascending."""
     agg = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
@@ -133,6 +216,7 @@ __all__ = [
     "payment_type_summary",
     "pickup_period_summary",
     "preview",
+    "report_bundle",
     "trips_by_hour",
     "weekend_bucket_summary",
 ]

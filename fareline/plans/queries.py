@@ -9,9 +9,16 @@ the session's shared work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareline.operators import cleaning, reports
-from fareline.sources.trips import read_trips, trip_table_path
+from fareline.functions import features as fx
+from fareline.models import classification, metrics, prepare, regression
+from fareline.operators import cleaning, quality, reports, sampling, sql
+from fareline.plans import jobs
+from fareline.schema import BUCKET_TARGET, FARE_FEATURES, TRIP_ID
+from fareline.session import run_dir
+from fareline.sources import sinks
+from fareline.sources.trips import read_clean, read_trips, trip_table_path
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +82,343 @@ def weekend_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pickup_period_summary(clean(spark, data_dir))
+
+
+# -- profiles -----------------------------------------------------------------
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls in each required raw column before cleaning."""
+    return quality.null_counts(raw_trips(spark, data_dir))
+
+
+def numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and maximum of passengers, distance, fare and total over raw trips."""
+    return quality.numeric_ranges(raw_trips(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, row count and null count of each clean-table column."""
+    return quality.column_profile(clean(spark, data_dir))
+
+
+def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows, kept rows, removed rows and the kept share."""
+    return quality.retention_summary(raw_trips(spark, data_dir))
+
+
+def retention_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and kept rows per input file."""
+    return quality.retention_by_file(raw_trips(spark, data_dir))
+
+
+def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts, ranges and retention of raw trips in one pass."""
+    return quality.raw_quality_profile(raw_trips(spark, data_dir))
+
+
+def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and floored population deviation of the fare inputs and label."""
+    return quality.feature_stats(fare_model_frame(spark, data_dir), [*FARE_FEATURES, "label"])
+
+
+# -- previews, samples and splits ---------------------------------------------
+
+
+def trip_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` clean trips in trip_id order."""
+    return reports.preview(clean(spark, data_dir), n, order_by=[TRIP_ID])
+
+
+def capped_training_rows(spark: SparkSession, data_dir: str, max_rows: int | None = 10_000) -> DataFrame:
+    """The first ``max_rows`` fare model rows in trip_id order."""
+    return sampling.cap_rows(fare_model_frame(spark, data_dir), max_rows, [TRIP_ID])
+
+
+def sample_trips(spark: SparkSession, data_dir: str, fraction: float = 0.03, seed: int = 42) -> DataFrame:
+    """Seeded Bernoulli sample of clean trips."""
+    return sampling.sample_rows(clean(spark, data_dir), fraction, seed)
+
+
+def sampled_trips_by_hour(spark: SparkSession, data_dir: str, fraction: float = 0.03, seed: int = 42) -> DataFrame:
+    """Demand and average fare by hour estimated from a Bernoulli sample of clean trips."""
+    sampled = sampling.sample_rows(clean(spark, data_dir), fraction, seed)
+    return (
+        sampled.groupBy("pickup_hour")
+        .agg(F.count(F.lit(1)).alias("sampled_trips"), F.avg("fare_amount").alias("avg_fare"))
+        .select(
+            "pickup_hour",
+            "sampled_trips",
+            F.round(F.col("sampled_trips") / F.lit(fraction)).cast("bigint").alias("estimated_trip_count"),
+            "avg_fare",
+        )
+        .orderBy("pickup_hour")
+    )
+
+
+def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Seeded random 80/20 split of the fare model rows: trip_id and split."""
+    rows = fare_model_frame(spark, data_dir)
+    return sampling.label_split(rows, ("train", "test"), (0.8, 0.2), seed).select(TRIP_ID, "split")
+
+
+def every_fifth_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position in trip_id order; every fifth fare model row (position mod 5 = 0) is test."""
+    rows = fare_model_frame(spark, data_dir).select(TRIP_ID)
+    return sampling.modulo_split(rows, [TRIP_ID], 5).select(TRIP_ID, "position", "split")
+
+
+# -- periods and the fixed tariff ---------------------------------------------
+
+
+def pickup_period_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period of the day of each trip's pickup hour."""
+    feats = trip_features(spark, data_dir)
+    return feats.select(TRIP_ID, "pickup_hour", fx.pickup_period("pickup_hour").alias("pickup_period"))
+
+
+def trip_fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated duration and fixed-tariff fare quoted for each clean trip."""
+    quoted = clean(spark, data_dir).select(
+        TRIP_ID,
+        "trip_distance",
+        "is_weekend",
+        fx.estimated_duration("trip_distance", "pickup_hour").alias("estimated_duration_minutes"),
+    )
+    return quoted.select(
+        TRIP_ID,
+        "estimated_duration_minutes",
+        fx.estimated_fare("trip_distance", "estimated_duration_minutes", "is_weekend").alias("estimated_fare"),
+    )
+
+
+def _tariff_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean(spark, data_dir).select(
+        "pickup_hour",
+        F.col("fare_amount").alias("label"),
+        fx.estimated_fare("trip_distance", "trip_duration_minutes", "is_weekend").alias("prediction"),
+    )
+
+
+def tariff_fare_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE and R2 of the fixed tariff against actual fares."""
+    return metrics.regression_metrics(_tariff_predictions(spark, data_dir))
+
+
+def tariff_error_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tariff error per period of the day: count, RMSE, MAE and mean signed error."""
+    err = F.col("label") - F.col("prediction")
+    return (
+        _tariff_predictions(spark, data_dir)
+        .groupBy(fx.pickup_period("pickup_hour").alias("pickup_period"))
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.sqrt(F.avg(err * err)).alias("rmse"),
+            F.avg(F.abs(err)).alias("mae"),
+            F.avg(err).alias("mean_error"),
+        )
+        .orderBy("pickup_period")
+    )
+
+
+# -- model inputs -------------------------------------------------------------
+
+
+def fare_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """trip_id, the nine fare inputs and the fare as label, complete rows only."""
+    return prepare.fare_model_frame(clean(spark, data_dir))
+
+
+def bucket_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """trip_id, the ten classifier inputs and the distance bucket, complete rows only."""
+    return prepare.bucket_model_frame(clean(spark, data_dir))
+
+
+def fare_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine fare inputs packed into one ordered vector (as array<double>)."""
+    rows = prepare.assemble_features(fare_model_frame(spark, data_dir), FARE_FEATURES)
+    return prepare.features_as_array(rows.select(TRIP_ID, "features", "label"))
+
+
+def scaled_fare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare inputs divided by their sample deviations, without centring."""
+    rows = prepare.assemble_features(fare_model_frame(spark, data_dir), FARE_FEATURES)
+    scaled = prepare.scale_features(rows)
+    return prepare.features_as_array(scaled.select(TRIP_ID, "scaled_features", "label"), "scaled_features")
+
+
+def standardized_fare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scored fare inputs and label with floored population deviations."""
+    rows = fare_model_frame(spark, data_dir)
+    stats = quality.stats_map(quality.feature_stats(rows, [*FARE_FEATURES, "label"]))
+    return prepare.standardize(rows, stats, FARE_FEATURES).select(TRIP_ID, "standardized", "standardized_label")
+
+
+def bucket_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance buckets numbered by frequency (most frequent 0), with their counts."""
+    rows = bucket_model_frame(spark, data_dir)
+    model = prepare.fit_label_index(rows)
+    counts = reports.class_distribution(rows, BUCKET_TARGET)
+    return prepare.label_index_table(model, counts)
+
+
+def bucket_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per distance bucket among the rows usable by both models, largest first."""
+    rows = prepare.both_models_frame(clean(spark, data_dir))
+    return reports.class_distribution(rows, BUCKET_TARGET)
+
+
+# -- fitted models ------------------------------------------------------------
+
+
+def _ridge_on_all_rows(spark: SparkSession, data_dir: str):
+    rows = fare_model_frame(spark, data_dir)
+    return rows, regression.fit_fare_regression(rows)
+
+
+def ridge_fare_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept and coefficients of the ridge fare regression fitted on all model rows."""
+    _, model = _ridge_on_all_rows(spark, data_dir)
+    return regression.coefficient_table(spark, model, FARE_FEATURES)
+
+
+def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model row's fare predicted by the ridge model fitted on all rows."""
+    rows, model = _ridge_on_all_rows(spark, data_dir)
+    return regression.predict(model, rows).select(TRIP_ID, "label", "prediction")
+
+
+def fare_regression_unit(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Held-out predictions of the scaled ridge pipeline fitted on an 80% split."""
+    train, test = sampling.random_split(fare_model_frame(spark, data_dir), (0.8, 0.2), seed)
+    model = regression.fit_fare_pipeline(train)
+    return model.transform(test).select(TRIP_ID, "label", "prediction")
+
+
+def bucket_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Held-out predictions of the multinomial bucket classifier."""
+    rows = bucket_model_frame(spark, data_dir)
+    indexed = prepare.fit_label_index(rows).transform(rows)
+    train, test = sampling.random_split(indexed, (0.8, 0.2), seed)
+    model = classification.fit_bucket_classifier(train)
+    return classification.predict_buckets(model, test).select(TRIP_ID, BUCKET_TARGET, "label", "prediction")
+
+
+def bucket_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of true against predicted bucket index over held-out trips."""
+    return reports.confusion_matrix(bucket_classifier(spark, data_dir))
+
+
+def bucket_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and support-weighted F1, precision and recall of the bucket classifier."""
+    return metrics.classification_metrics(bucket_classifier(spark, data_dir))
+
+
+def fare_grid_search(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Validation RMSE of the scaled fare model at each regularisation grid point."""
+    train, _ = sampling.random_split(fare_model_frame(spark, data_dir), (0.8, 0.2), seed)
+    return regression.tuning_report(spark, regression.tune_fare_pipeline(train, seed=seed))
+
+
+# -- jobs ---------------------------------------------------------------------
+
+
+def process_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile, clean, store by month and report raw trips; returns retention figures."""
+    return jobs.run_processing(raw_trips(spark, data_dir), run_dir(spark, "process_trips")).result
+
+
+def materialize_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean table (Monday = 0 weekdays) and count raw and kept rows per file."""
+    out = run_dir(spark, "materialize_clean_trips")
+    return jobs.materialize_clean(raw_trips(spark, data_dir), f"{out}/clean_trips")
+
+
+def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge regressor and bucket classifier on all model rows; one metrics record."""
+    return jobs.run_baseline_models(clean(spark, data_dir), run_dir(spark, "baseline_models"), 1.0).result
+
+
+def sampled_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline models fitted on a seeded 3% sample of the model rows."""
+    return jobs.run_baseline_models(clean(spark, data_dir), run_dir(spark, "sampled_baseline_models"), 0.03).result
+
+
+def scaled_fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble-scale-regress pipeline fitted as one unit; held-out error."""
+    return jobs.run_pipeline(clean(spark, data_dir), run_dir(spark, "scaled_fare_regression")).result
+
+
+def tuned_fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid-searched scaled fare model refitted and scored on held-out trips."""
+    return jobs.run_tuning(clean(spark, data_dir), run_dir(spark, "tuned_fare_regression")).result
+
+
+def _network(spark: SparkSession, data_dir: str, epochs: int) -> jobs.JobResult:
+    return jobs.run_network(clean(spark, data_dir), run_dir(spark, "network_fare_regression"), epochs=epochs)
+
+
+def network_fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neural fare regressor trained across the cluster; test error in dollars."""
+    return _network(spark, data_dir, 1).result
+
+
+def network_fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollar predictions of the neural regressor for every fifth model row."""
+    return _network(spark, data_dir, 1).outputs["predictions"]
+
+
+def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-epoch loss and standardized errors of a two-epoch training run."""
+    return _network(spark, data_dir, 2).outputs["history"]
+
+
+# -- storage ------------------------------------------------------------------
+
+
+def read_raw_trips(spark: SparkSession, data_dir: str, pattern: str = "*.parquet") -> DataFrame:
+    """Every row of every matching trip file, stored names and types."""
+    return read_trips(spark, trip_table_path(data_dir, "yellow_trips"), pattern)
+
+
+def write_clean_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean trips by pickup month; rows per stored month, read back."""
+    path = f"{run_dir(spark, 'write_clean_by_month')}/clean_trips"
+    sinks.write_partitioned(clean(spark, data_dir), path, "pickup_month")
+    stored = read_clean(spark, path, ["pickup_month"])
+    return stored.groupBy("pickup_month").agg(F.count(F.lit(1)).alias("row_count")).orderBy("pickup_month")
+
+
+def read_clean_trips(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean trips stored by month and read back in clean column order."""
+    path = f"{run_dir(spark, 'read_clean_trips')}/clean_trips"
+    sinks.write_partitioned(clean(spark, data_dir), path, "pickup_month")
+    return read_clean(spark, path, columns)
+
+
+def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly report stored as one headed CSV file and read back."""
+    report = trips_by_hour(spark, data_dir)
+    path = f"{run_dir(spark, 'write_report_csv')}/trips_by_hour"
+    sinks.write_report_csv(report, path)
+    return sinks.read_csv(spark, path, report.schema)
+
+
+def trips_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trip files converted to headed CSV, one folder per file stem; rows written per stem."""
+    return sinks.parquet_to_csv(raw_trips(spark, data_dir), f"{run_dir(spark, 'trips_to_csv')}/csv")
+
+
+def trip_file_preview(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """Schema with row and null counts of the raw table; the first ``n`` rows by
+    trip_id are exported as a headed CSV file."""
+    raw = raw_trips(spark, data_dir)
+    sinks.write_report_csv(
+        reports.preview(raw, n, order_by=[TRIP_ID]), f"{run_dir(spark, 'trip_file_preview')}/preview"
+    )
+    return quality.column_profile(raw)
+
+
+def sql_over_trips(spark: SparkSession, data_dir: str, query: str = sql.REVENUE_BY_MONTH_SQL) -> DataFrame:
+    """A SQL statement over clean trips exposed as the view ``taxi_trips``."""
+    return sql.sql_over_trips(clean(spark, data_dir), query)

@@ -22,6 +22,7 @@ BASE_RELATIONS = (
     "clean_trips",
     "fare_model_frame",
     "bucket_model_frame",
+    "enriched_trip_events",
 )
 
 
