@@ -2,55 +2,46 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
-import pandas as pd
-
 from conftest import duck
 from fareline.plans import reference
 
 
-def _norm(v):
+def norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (list, tuple, str)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            return v
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else v
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
     return v
 
 
-def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and pd.isna(x) and not (isinstance(x, float) and math.isnan(x))) else x) for x in rec))
-    return out
-
-
-def _close(a, b, rel: float) -> bool:
+def close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
     if a is None or b is None:
         return a is None and b is None
+    if a == "NaN" or b == "NaN":
+        return a == b
     if isinstance(a, float) or isinstance(b, float):
-        if a == "NaN" or b == "NaN":
-            return a == b
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
     return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    pdf = df.toPandas()
-    return list(pdf.columns), _rows(pdf)
+    return list(df.columns), [tuple(norm(x) for x in r) for r in df.collect()]
 
 
 def duck_rows(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
-    con = duck(data_dir)
-    pdf = con.sql(reference.statement(name)).df()
-    return list(pdf.columns), _rows(pdf)
+    rel = duck(data_dir).sql(reference.statement(name))
+    return list(rel.columns), [tuple(norm(x) for x in r) for r in rel.fetchall()]
 
 
 def _key(row):
@@ -67,5 +58,5 @@ def assert_matches(df, data_dir: str, name: str, ordered: bool = False, rel: flo
         rows_d = sorted(rows_d, key=_key)
     for i, (a, b) in enumerate(zip(rows_s, rows_d)):
         for col, x, y in zip(cols_s, a, b):
-            assert _close(x, y, rel), f"row {i} column {col}: spark={x!r} duckdb={y!r}\n{a}\n{b}"
+            assert close(x, y, rel), f"row {i} column {col}: spark={x!r} duckdb={y!r}\n{a}\n{b}"
     return len(rows_s)
