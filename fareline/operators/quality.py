@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.cleaning import clean_condition, select_trip_columns
 from fareline.schema import DEFAULT_RULES, RANGE_COLUMNS, REQUIRED_COLUMNS, Bound
+from fareline.sources.sinks import input_file_names
 
 VARIANCE_FLOOR = 1e-12
 
@@ -104,7 +105,7 @@ def retention_by_file(raw: DataFrame, rules: Mapping[str, Bound] = DEFAULT_RULES
     counts = raw.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_if(clean_condition(raw, rules)).alias("clean_rows")
     )
-    names = sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in raw.inputFiles()})
+    names = input_file_names(raw)
     files = spark.createDataFrame([(n,) for n in names], "file_name string")
     return (
         files.join(counts, "file_name", "left")

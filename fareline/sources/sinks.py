@@ -57,20 +57,30 @@ def file_stem_column() -> F.Column:
 def parquet_to_csv(raw: DataFrame, dst: str, stem_column: str = "file_stem") -> DataFrame:
     """Write every row and column of ``raw`` as headed CSV, one folder per input file stem.
 
-    Returns one row per input file stem with the number of rows written. The
+    Returns one row per input file stem with the number of rows written; a
+    file without rows counts 0 (and, having no rows, gets no folder). The
     write and the count each read the files once; the count touches only file
     metadata.
     """
+    spark = raw.sparkSession
     columns = [F.col(f"`{c}`") for c in raw.columns]
     tagged = raw.select(*columns, file_stem_column().alias(stem_column))
     tagged.write.mode("overwrite").partitionBy(stem_column).options(**CSV_OPTIONS).csv(dst)
+    counts = raw.groupBy(file_stem_column().alias(stem_column)).agg(F.count(F.lit(1)).alias("row_count"))
+    stems = sorted({name.rsplit(".", 1)[0] for name in input_file_names(raw)})
+    files = spark.createDataFrame([(s,) for s in stems], f"{stem_column} string")
     return (
-        raw.groupBy(file_stem_column().alias(stem_column))
-        .agg(F.count(F.lit(1)).alias("row_count"))
+        files.join(counts, stem_column, "left")
+        .select(stem_column, F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
         .orderBy(stem_column)
     )
 
 
+def input_file_names(df: DataFrame) -> list[str]:
+    """Base names of the files behind ``df``, from the planner's file index (no data is read)."""
+    return sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in df.inputFiles()})
+
+
 def write_metrics(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a metrics record (one or a few rows) as JSON."""
     df.coalesce(1).write.mode("overwrite").json(path)

@@ -1,8 +1,68 @@
-from oracle import assert_matches
+"""Reports against their reference statements, in order, and their plans."""
 
-from fareline.plans import queries
+from __future__ import annotations
 
+import pytest
+from oracle import assert_matches, spark_rows
 
-def test_trips_by_hour_matches_reference(spark, sf01):
-    n = assert_matches(queries.trips_by_hour(spark, sf01), sf01, "trips_by_hour", ordered=True)
-    assert n == 24
+from fareline.operators import reports
+from fareline.plans import inspect, queries
+
+ORDERED_REPORTS = [
+    "trips_by_hour",
+    "payment_type_summary",
+    "distance_bucket_summary",
+    "monthly_revenue",
+    "weekend_bucket_summary",
+    "pickup_period_summary",
+    "trip_fare_quotes",
+    "tariff_fare_error",
+    "tariff_error_by_period",
+    "trip_preview",
+    "capped_training_rows",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED_REPORTS)
+def test_report_matches_reference(spark, sf01, name):
+    ordered = name not in ("trip_fare_quotes",)
+    assert_matches(getattr(queries, name)(spark, sf01), sf01, name, ordered=ordered)
+
+
+@pytest.mark.parametrize("name", ["trips_by_hour", "payment_type_summary", "pickup_period_summary"])
+def test_report_on_odd_rows(spark, odd, name):
+    assert_matches(getattr(queries, name)(spark, odd), odd, name, ordered=True)
+
+
+def test_hourly_report_counts_sum_to_clean_rows(spark, sf001):
+    report = queries.trips_by_hour(spark, sf001).collect()
+    assert len(report) == 24
+    assert sum(r.trip_count for r in report) == queries.clean_trips(spark, sf001).count()
+
+
+def test_report_bundle_equals_single_reports(spark, sf01):
+    clean = queries.clean_trips(spark, sf01)
+    bundle = reports.report_bundle(clean)
+    for name, df in bundle.items():
+        assert spark_rows(df) == spark_rows(getattr(reports, name)(clean)), name
+
+
+def test_count_ties_break_on_the_key(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 1), ("c", 2)], "k string, v int")
+    out = reports.class_distribution(df.select("k").union(df.filter("k = 'c'").select("k")), "k").collect()
+    assert [r.k for r in out] == ["c", "a", "b"]
+
+
+def test_reports_stay_in_the_jvm(spark, sf01):
+    for name in ["trips_by_hour", "pickup_period_summary", "tariff_error_by_period"]:
+        assert not inspect.has_python_evaluation(getattr(queries, name)(spark, sf01)), name
+
+
+def test_sql_over_trips_runs_caller_statement(spark, sf01):
+    assert_matches(queries.sql_over_trips(spark, sf01), sf01, "monthly_revenue", ordered=True)
+    hours = queries.sql_over_trips(spark, sf01, "SELECT count(DISTINCT pickup_hour) AS n FROM taxi_trips").first().n
+    assert hours == 24
+
+
+def test_pickup_period_label_matches_reference(spark, odd):
+    assert_matches(queries.pickup_period_label(spark, odd), odd, "pickup_period_label")
