@@ -72,14 +72,17 @@ def test_published_goldens(spark, scratch):
 
 
 def _odd_events(spark, odd):
-    return spark.read.schema(TRIP_EVENT_SCHEMA).parquet(f"{odd}/trip_events.parquet")
+    """The odd events (nulls, redeliveries, late rows) regrouped into about a dozen
+    deliveries so that staging writes few files."""
+    events = spark.read.schema(TRIP_EVENT_SCHEMA).parquet(f"{odd}/trip_events.parquet")
+    return events.withColumn("micro_batch_id", F.floor(F.col("micro_batch_id") / 100).cast("int"))
 
 
 def test_stream_equals_batch_and_survives_restart(spark, odd, scratch):
     events = _odd_events(spark, odd)
     stage_all = f"{scratch}/all"
     stage(spark, events, stage_all)
-    whole = st.trip_stream_summaries(spark, stage_all, f"{scratch}/whole", files_per_trigger=64)
+    whole = st.trip_stream_summaries(spark, stage_all, f"{scratch}/whole", files_per_trigger=3)
     batch_summary = st.running_period_summary(st.enrich_trip_stream(events))
     batch_log = st.micro_batch_summary(st.enrich_trip_stream(events))
     assert whole.summary.collect() == batch_summary.collect()
@@ -89,20 +92,20 @@ def test_stream_equals_batch_and_survives_restart(spark, odd, scratch):
     middle = ids[len(ids) // 2]
     src = f"{scratch}/halves"
     stage(spark, events, src, last=middle)
-    st.trip_stream_summaries(spark, src, f"{scratch}/restart", files_per_trigger=7)
+    st.trip_stream_summaries(spark, src, f"{scratch}/restart", files_per_trigger=2)
     stage(spark, events, src, first=middle + 1)
-    again = st.trip_stream_summaries(spark, src, f"{scratch}/restart", files_per_trigger=7)
+    again = st.trip_stream_summaries(spark, src, f"{scratch}/restart", files_per_trigger=2)
     assert again.summary.collect() == batch_summary.collect()
     assert again.micro_batches.collect() == batch_log.collect()
     # Running once more with nothing new changes nothing.
-    idle = st.trip_stream_summaries(spark, src, f"{scratch}/restart", files_per_trigger=7)
+    idle = st.trip_stream_summaries(spark, src, f"{scratch}/restart", files_per_trigger=2)
     assert idle.summary.collect() == batch_summary.collect()
 
 
 def test_run_record_round_trip(spark, odd, scratch):
     events = _odd_events(spark, odd)
     stage(spark, events, f"{scratch}/in")
-    res = st.trip_stream_summaries(spark, f"{scratch}/in", f"{scratch}/out", files_per_trigger=256)
+    res = st.trip_stream_summaries(spark, f"{scratch}/in", f"{scratch}/out", files_per_trigger=4)
     back = read_metrics(spark, res.record_path, st.RUN_RECORD_SCHEMA).first()
     assert back.total_events == events.count()
     assert back.micro_batch_count == events.select("micro_batch_id").distinct().count()
@@ -113,7 +116,7 @@ def test_run_record_round_trip(spark, odd, scratch):
 def test_ingest_and_enrich_keep_every_delivered_row(spark, odd, scratch):
     events = _odd_events(spark, odd)
     stage(spark, events, f"{scratch}/in")
-    stream = st.read_trip_stream(spark, f"{scratch}/in", files_per_trigger=100)
+    stream = st.read_trip_stream(spark, f"{scratch}/in", files_per_trigger=5)
     st.sink_stream(st.enrich_trip_stream(stream), f"{scratch}/out", f"{scratch}/ckpt")
     back = spark.read.parquet(f"{scratch}/out")
     expected = st.enrich_trip_stream(events)
