@@ -27,6 +27,7 @@ from fareline.schema import (
     TRIP_ID,
     Bound,
 )
+from fareline.session import spread
 from fareline.sources import sinks
 
 
@@ -125,7 +126,7 @@ def run_baseline_models(
     matrix of the held-out predictions."""
     spark = clean.sparkSession
     input_rows = clean.count()
-    rows = sampling.sample_rows(prepare.both_models_frame(clean), fraction, seed).persist(
+    rows = spread(sampling.sample_rows(prepare.both_models_frame(clean), fraction, seed)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
@@ -184,7 +185,9 @@ def run_pipeline(clean: DataFrame, out_dir: str, fraction: float = 1.0, seed: in
     """Assemble, scale and regress as one reusable fitted pipeline; held-out error."""
     spark = clean.sparkSession
     input_rows = clean.count()
-    rows = sampling.sample_rows(prepare.fare_model_frame(clean), fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(sampling.sample_rows(prepare.fare_model_frame(clean), fraction, seed)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         used = rows.count()
         train, test = sampling.random_split(rows, (0.8, 0.2), seed)
@@ -220,7 +223,9 @@ def run_tuning(clean: DataFrame, out_dir: str, fraction: float = 1.0, seed: int
     periods = reports.pickup_period_summary(clean)
     sinks.write_report_csv(periods, f"{out_dir}/pickup_period_summary")
     input_rows = clean.count()
-    rows = sampling.sample_rows(prepare.fare_model_frame(clean), fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(sampling.sample_rows(prepare.fare_model_frame(clean), fraction, seed)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         used = rows.count()
         train, test = sampling.random_split(rows, (0.8, 0.2), seed)

@@ -16,7 +16,7 @@ from fareline.models import classification, metrics, prepare, regression
 from fareline.operators import cleaning, quality, reports, sampling, sql
 from fareline.plans import jobs
 from fareline.schema import BUCKET_TARGET, FARE_FEATURES, TRIP_ID
-from fareline.session import run_dir
+from fareline.session import run_dir, spread
 from fareline.sources import sinks
 from fareline.sources.trips import read_clean, read_trips, trip_table_path
 
@@ -272,7 +272,7 @@ def bucket_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ridge_on_all_rows(spark: SparkSession, data_dir: str):
-    rows = fare_model_frame(spark, data_dir)
+    rows = spread(fare_model_frame(spark, data_dir))
     return rows, regression.fit_fare_regression(rows)
 
 
@@ -290,14 +290,14 @@ def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_regression_unit(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Held-out predictions of the scaled ridge pipeline fitted on an 80% split."""
-    train, test = sampling.random_split(fare_model_frame(spark, data_dir), (0.8, 0.2), seed)
+    train, test = sampling.random_split(spread(fare_model_frame(spark, data_dir)), (0.8, 0.2), seed)
     model = regression.fit_fare_pipeline(train)
     return model.transform(test).select(TRIP_ID, "label", "prediction")
 
 
 def bucket_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Held-out predictions of the multinomial bucket classifier."""
-    rows = bucket_model_frame(spark, data_dir)
+    rows = spread(bucket_model_frame(spark, data_dir))
     indexed = prepare.fit_label_index(rows).transform(rows)
     train, test = sampling.random_split(indexed, (0.8, 0.2), seed)
     model = classification.fit_bucket_classifier(train)
@@ -316,7 +316,7 @@ def bucket_classification_metrics(spark: SparkSession, data_dir: str) -> DataFra
 
 def fare_grid_search(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Validation RMSE of the scaled fare model at each regularisation grid point."""
-    train, _ = sampling.random_split(fare_model_frame(spark, data_dir), (0.8, 0.2), seed)
+    train, _ = sampling.random_split(spread(fare_model_frame(spark, data_dir)), (0.8, 0.2), seed)
     return regression.tuning_report(spark, regression.tune_fare_pipeline(train, seed=seed))
 
 
