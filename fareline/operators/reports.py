@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.features import pickup_period, round_half_up
@@ -195,6 +195,43 @@ def report_bundle(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def pickup_zone_summary(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, revenue, average fare and distance per pickup zone, with the zone's names
+    and its share of all trips; busiest first, ties by zone id.
+
+    Trips are aggregated by zone id first (partial aggregates in every task, so a
+    zone holding a large share of trips costs no more than any other), and only
+    the per-zone rows, one per zone id, are joined to the zone lookup. Names are
+    trimmed; trips whose zone is missing or unknown to the lookup keep null names.
+    """
+    per_zone = clean.groupBy("PULocationID").agg(
+        _trip_count(),
+        F.sum("total_amount").alias("_revenue"),
+        F.avg("fare_amount").alias("_fare"),
+        F.avg("trip_distance").alias("_distance"),
+    )
+    names = zones.select(
+        F.col("LocationID").alias("PULocationID"),
+        F.trim("Borough").alias("borough"),
+        F.trim("Zone").alias("zone"),
+        F.trim("service_zone").alias("service_zone"),
+    )
+    # The window spans the per-zone rows only (one per zone id), not the trips.
+    everything = Window.partitionBy()
+    joined = per_zone.join(names, "PULocationID", "left").select(
+        "PULocationID",
+        "borough",
+        "zone",
+        "service_zone",
+        "trip_count",
+        round_half_up("_revenue").alias("total_revenue"),
+        round_half_up("_fare").alias("avg_fare"),
+        round_half_up("_distance").alias("avg_distance"),
+        (F.col("trip_count") / F.sum("trip_count").over(everything)).alias("trip_share"),
+    )
+    return order_report(joined, ["PULocationID"], count_column="trip_count")
+
+
 def class_distribution(df: DataFrame, column: str) -> DataFrame:
     """Rows per class, largest first, ties by class ascending."""
     agg = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
@@ -215,6 +252,7 @@ __all__ = [
     "order_report",
     "payment_type_summary",
     "pickup_period_summary",
+    "pickup_zone_summary",
     "preview",
     "report_bundle",
     "trips_by_hour",

@@ -84,6 +84,12 @@ def pickup_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pickup_period_summary(clean(spark, data_dir))
 
 
+def pickup_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and averages per pickup zone, named from the zone lookup."""
+    zones = spark.read.parquet(trip_table_path(data_dir, "taxi_zones"))
+    return reports.pickup_zone_summary(clean(spark, data_dir), zones)
+
+
 # -- profiles -----------------------------------------------------------------
 
 

@@ -66,3 +66,20 @@ def test_sql_over_trips_runs_caller_statement(spark, sf01):
 
 def test_pickup_period_label_matches_reference(spark, odd):
     assert_matches(queries.pickup_period_label(spark, odd), odd, "pickup_period_label")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pickup_zone_summary_matches_reference(spark, scale):
+    from conftest import data_root
+
+    folder = str(data_root() / scale)
+    n = assert_matches(queries.pickup_zone_summary(spark, folder), folder, "pickup_zone_summary", ordered=True)
+    assert n > 100
+
+
+def test_pickup_zone_summary_aggregates_before_joining(spark, sf01):
+    plan = inspect.plan_text(queries.pickup_zone_summary(spark, sf01), "simple")
+    join_at = plan.index("Join")
+    assert plan.index("partial_count", join_at) > join_at
+    shares = queries.pickup_zone_summary(spark, sf01).agg({"trip_share": "sum"}).first()[0]
+    assert shares == pytest.approx(1.0)
