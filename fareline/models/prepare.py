@@ -43,6 +43,21 @@ def both_models_frame(clean: DataFrame) -> DataFrame:
     return clean.select(TRIP_ID, *cols).dropna(how="any", subset=cols)
 
 
+def flag_model_rows(
+    clean: DataFrame, columns: Sequence[str], fraction: float = 1.0, seed: int = 42, flag: str = "_model"
+) -> DataFrame:
+    """Clean rows projected to trip_id and ``columns`` with a boolean ``flag``: true for
+    rows with no null or NaN in ``columns`` that a Bernoulli sample of ``fraction``
+    keeps. Persisting this frame lets one aggregate count both the clean rows and
+    the model rows."""
+    from fareline.operators.cleaning import completeness_condition
+    from fareline.operators.sampling import sample_condition
+
+    projected = clean.select(TRIP_ID, *columns)
+    usable = completeness_condition(projected, columns)
+    return projected.withColumn(flag, usable & sample_condition(fraction, seed))
+
+
 def assemble_features(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
     """Pack numeric columns into one vector, in the given order."""
     return VectorAssembler(inputCols=list(columns), outputCol=output).transform(df)

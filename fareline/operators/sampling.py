@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.schema import TRIP_ID
 from fareline.session import shared_dir
 
 # Offsets are broadcast only while the partition count stays below this bound.
@@ -24,35 +25,86 @@ MAX_BROADCAST_PARTITIONS = 1_000_000
 TOP_K_LIMIT = 1_000_000
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.03, seed: int = 42) -> DataFrame:
-    """Bernoulli sample without replacement; a fraction of 1 or more returns the input."""
+def sample_condition(fraction: float, seed: int = 42, key: Sequence[str] = (TRIP_ID,)) -> Column:
+    """True for the rows a Bernoulli sample keeps: each independently with probability ``fraction``."""
+    if fraction >= 1.0:
+        return F.lit(True)
+    return uniform_from_key(key, seed) < F.lit(float(fraction))
+
+
+def sample_rows(
+    df: DataFrame, fraction: float = 0.03, seed: int = 42, key: Sequence[str] | None = None
+) -> DataFrame:
+    """Bernoulli sample without replacement; a fraction of 1 or more returns the input.
+
+    Each row is kept independently with probability ``fraction``, decided by a
+    seeded hash of its ``key`` (default ``trip_id`` when present, else every
+    column): the same seed gives the same sample on any layout, and the sample
+    is a plain filter that runs inside the scan's generated code.
+    """
     if fraction >= 1.0:
         return df
-    if fraction <= 0.0:
-        return df.limit(0)
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    key = list(key) if key else ([TRIP_ID] if TRIP_ID in df.columns else list(df.columns))
+    return df.filter(sample_condition(fraction, seed, key))
+
+
+def uniform_from_key(key: Sequence[str], seed: int) -> Column:
+    """A value in [0, 1) drawn from a seeded 64-bit hash of the key columns.
+
+    It depends only on the row's key, so it is the same however the data is
+    partitioned or ordered and whenever it is recomputed.
+    """
+    bits = F.xxhash64(F.lit(seed), *[F.col(c) for c in key]).bitwiseAND(F.lit((1 << 53) - 1))
+    return bits.cast("double") / F.lit(float(1 << 53))
+
+
+def _split_bounds(weights: Sequence[float]) -> list[tuple[float, float]]:
+    total = float(sum(weights))
+    bounds, low = [], 0.0
+    for i, w in enumerate(weights):
+        high = 1.0 if i == len(weights) - 1 else low + w / total
+        bounds.append((low, high))
+        low = high
+    return bounds
+
+
+def split_column(
+    weights: Sequence[float], names: Sequence[str], seed: int = 42, key: Sequence[str] = (TRIP_ID,)
+) -> Column:
+    """The name of the part each row falls in, chosen with probability proportional to its weight."""
+    u = uniform_from_key(key, seed)
+    bounds = _split_bounds(weights)
+    expr = F.lit(names[-1])
+    for (low, high), name in reversed(list(zip(bounds[:-1], names[:-1]))):
+        expr = F.when(u < F.lit(high), F.lit(name)).otherwise(expr)
+    return expr
 
 
 def random_split(
-    df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42
+    df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42, key: Sequence[str] | None = None
 ) -> list[DataFrame]:
-    """Seeded random split; each row lands in exactly one part.
+    """Seeded random split; each row lands in exactly one part, independently of the others.
 
-    Membership is reproducible for the same seed and input layout.
+    A row's part comes from a seeded hash of its ``key`` (default: ``trip_id`` when
+    present, else every column), so membership does not depend on layout and no
+    sort or cache is needed to keep the parts disjoint when they are recomputed.
+    Each pass over a part is a plain filter.
     """
-    return df.randomSplit(list(weights), seed)
+    key = list(key) if key else ([TRIP_ID] if TRIP_ID in df.columns else list(df.columns))
+    u = uniform_from_key(key, seed)
+    return [df.filter((u >= F.lit(low)) & (u < F.lit(high))) for low, high in _split_bounds(weights)]
 
 
 def label_split(
-    df: DataFrame, names: Sequence[str] = ("train", "test"), weights: Sequence[float] = (0.8, 0.2), seed: int = 42
+    df: DataFrame,
+    names: Sequence[str] = ("train", "test"),
+    weights: Sequence[float] = (0.8, 0.2),
+    seed: int = 42,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows of :func:`random_split` with a ``split`` column naming their part."""
-    parts = random_split(df, weights, seed)
-    labelled = [p.withColumn("split", F.lit(n)) for p, n in zip(parts, names)]
-    out = labelled[0]
-    for p in labelled[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every row with a ``split`` column naming its part of :func:`random_split` (one pass)."""
+    key = list(key) if key else ([TRIP_ID] if TRIP_ID in df.columns else list(df.columns))
+    return df.withColumn("split", split_column(weights, names, seed, key))
 
 
 def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:

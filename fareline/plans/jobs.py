@@ -33,11 +33,13 @@ from fareline.sources import sinks
 
 @dataclass
 class JobResult:
-    """The main result of a job plus its named side outputs."""
+    """The main result of a job, its named side outputs, where they are stored, and
+    any fitted model (reusable on new rows)."""
 
     result: DataFrame
     outputs: dict[str, DataFrame] = field(default_factory=dict)
     paths: dict[str, str] = field(default_factory=dict)
+    model: object | None = None
 
 
 def _one_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
@@ -118,6 +120,13 @@ BASELINE_SCHEMA = (
 )
 
 
+def _flagged_rows(clean: DataFrame, columns, fraction: float, seed: int) -> tuple[DataFrame, int, int]:
+    """Persist clean rows with the model-row flag; count clean and model rows in one pass."""
+    flagged = spread(prepare.flag_model_rows(clean, columns, fraction, seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_model")).alias("m")).first()
+    return flagged, counts["n"], counts["m"]
+
+
 def run_baseline_models(
     clean: DataFrame, out_dir: str, fraction: float = 0.03, seed: int = 42
 ) -> JobResult:
@@ -125,12 +134,10 @@ def run_baseline_models(
     the model rows; one metrics record, the class distribution and the confusion
     matrix of the held-out predictions."""
     spark = clean.sparkSession
-    input_rows = clean.count()
-    rows = spread(sampling.sample_rows(prepare.both_models_frame(clean), fraction, seed)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    columns = list(dict.fromkeys([*FARE_FEATURES, *BUCKET_FEATURES, FARE_TARGET, BUCKET_TARGET]))
+    flagged, input_rows, sample_count = _flagged_rows(clean, columns, fraction, seed)
     try:
-        sample_count = rows.count()
+        rows = flagged.filter(F.col("_model")).drop("_model")
         fare = prepare.model_frame(rows, FARE_FEATURES, FARE_TARGET)
         fare_train, fare_test = sampling.random_split(fare, (0.8, 0.2), seed)
         lr_model = regression.fit_fare_regression(fare_train)
@@ -139,40 +146,40 @@ def run_baseline_models(
         bucket = prepare.model_frame(rows, BUCKET_FEATURES, BUCKET_TARGET, label=None)
         indexer = prepare.fit_label_index(bucket)
         indexed = indexer.transform(bucket)
-        distribution = reports.class_distribution(bucket, BUCKET_TARGET)
+        distribution_rows = reports.class_distribution(bucket, BUCKET_TARGET).collect()
         cls_train, cls_test = sampling.random_split(indexed, (0.8, 0.2), seed)
         cls_model = classification.fit_bucket_classifier(cls_train)
         predicted = classification.predict_buckets(cls_model, cls_test).select(
             TRIP_ID, BUCKET_TARGET, "label", "prediction"
         )
-        confusion = reports.confusion_matrix(predicted).cache()
-        cls = metrics.metrics_from_confusion(
-            confusion.select(F.col("label").alias("l"), F.col("prediction").alias("p"), F.col("count").alias("n"))
-        ).first()
-        record = {
-            "input_rows": input_rows,
-            "sample_fraction": float(fraction),
-            "sample_rows": sample_count,
-            "rmse": reg["rmse"],
-            "mae": reg["mae"],
-            "r2": reg["r2"],
-            "accuracy": cls["accuracy"],
-            "f1": cls["f1"],
-            "weighted_precision": cls["weighted_precision"],
-            "weighted_recall": cls["weighted_recall"],
-        }
-        result = _one_row(spark, record, BASELINE_SCHEMA)
-        distribution_rows = distribution.collect()
-        confusion_rows = confusion.collect()
-        confusion.unpersist()
+        confusion_rows = reports.confusion_matrix(predicted).collect()
     finally:
-        rows.unpersist()
-    outputs = {
-        "class_distribution": spark.createDataFrame(distribution_rows, f"{BUCKET_TARGET} string, count bigint"),
-        "confusion_matrix": spark.createDataFrame(confusion_rows, "label double, prediction double, count bigint"),
+        flagged.unpersist()
+    # Both tables have one row per class or class pair, so they are small and bounded.
+    confusion = spark.createDataFrame(confusion_rows, "label double, prediction double, count bigint")
+    distribution = spark.createDataFrame(distribution_rows, f"{BUCKET_TARGET} string, count bigint")
+    cls = metrics.metrics_from_confusion(
+        confusion.select(F.col("label").alias("l"), F.col("prediction").alias("p"), F.col("count").alias("n"))
+    ).first()
+    record = {
+        "input_rows": input_rows,
+        "sample_fraction": float(fraction),
+        "sample_rows": sample_count,
+        "rmse": reg["rmse"],
+        "mae": reg["mae"],
+        "r2": reg["r2"],
+        "accuracy": cls["accuracy"],
+        "f1": cls["f1"],
+        "weighted_precision": cls["weighted_precision"],
+        "weighted_recall": cls["weighted_recall"],
     }
-    sinks.write_metrics(result, f"{out_dir}/metrics")
-    return JobResult(result, outputs, {"metrics": f"{out_dir}/metrics"})
+    result = _one_row(spark, record, BASELINE_SCHEMA)
+    paths = {name: f"{out_dir}/{name}" for name in ("metrics", "class_distribution", "confusion_matrix")}
+    sinks.write_metrics(result, paths["metrics"])
+    sinks.write_metrics(distribution, paths["class_distribution"])
+    sinks.write_metrics(confusion, paths["confusion_matrix"])
+    outputs = {"class_distribution": distribution, "confusion_matrix": confusion}
+    return JobResult(result, outputs, paths, model={"regression": lr_model, "classifier": cls_model})
 
 
 PIPELINE_SCHEMA = (
@@ -184,17 +191,14 @@ PIPELINE_SCHEMA = (
 def run_pipeline(clean: DataFrame, out_dir: str, fraction: float = 1.0, seed: int = 42) -> JobResult:
     """Assemble, scale and regress as one reusable fitted pipeline; held-out error."""
     spark = clean.sparkSession
-    input_rows = clean.count()
-    rows = spread(sampling.sample_rows(prepare.fare_model_frame(clean), fraction, seed)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    flagged, input_rows, used = _flagged_rows(clean, [*FARE_FEATURES, FARE_TARGET], fraction, seed)
     try:
-        used = rows.count()
+        rows = prepare.fare_model_frame(flagged.filter(F.col("_model")).drop("_model"))
         train, test = sampling.random_split(rows, (0.8, 0.2), seed)
         model = regression.fit_fare_pipeline(train)
         reg = metrics.regression_metrics(model.transform(test)).first()
     finally:
-        rows.unpersist()
+        flagged.unpersist()
     record = {
         "input_rows": input_rows,
         "sample_fraction": float(fraction),
@@ -207,7 +211,7 @@ def run_pipeline(clean: DataFrame, out_dir: str, fraction: float = 1.0, seed: in
     }
     result = _one_row(spark, record, PIPELINE_SCHEMA)
     sinks.write_metrics(result, f"{out_dir}/metrics")
-    return JobResult(result, {}, {"metrics": f"{out_dir}/metrics"})
+    return JobResult(result, {}, {"metrics": f"{out_dir}/metrics"}, model=model)
 
 
 TUNING_SCHEMA = (
@@ -222,19 +226,16 @@ def run_tuning(clean: DataFrame, out_dir: str, fraction: float = 1.0, seed: int
     spark = clean.sparkSession
     periods = reports.pickup_period_summary(clean)
     sinks.write_report_csv(periods, f"{out_dir}/pickup_period_summary")
-    input_rows = clean.count()
-    rows = spread(sampling.sample_rows(prepare.fare_model_frame(clean), fraction, seed)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    flagged, input_rows, used = _flagged_rows(clean, [*FARE_FEATURES, FARE_TARGET], fraction, seed)
     try:
-        used = rows.count()
+        rows = prepare.fare_model_frame(flagged.filter(F.col("_model")).drop("_model"))
         train, test = sampling.random_split(rows, (0.8, 0.2), seed)
         tuned = regression.tune_fare_pipeline(train, seed=seed)
         grid = regression.tuning_report(spark, tuned)
         best = regression.best_params(tuned)
         reg = metrics.regression_metrics(tuned.bestModel.transform(test)).first()
     finally:
-        rows.unpersist()
+        flagged.unpersist()
     record = {
         "input_rows": input_rows,
         "rows_used": used,
@@ -245,9 +246,33 @@ def run_tuning(clean: DataFrame, out_dir: str, fraction: float = 1.0, seed: int
         "r2": reg["r2"],
     }
     result = _one_row(spark, record, TUNING_SCHEMA)
-    sinks.write_metrics(result, f"{out_dir}/metrics")
-    sinks.write_metrics(grid, f"{out_dir}/grid")
-    return JobResult(result, {"grid": grid, "pickup_period_summary": periods}, {"metrics": f"{out_dir}/metrics"})
+    grid_rows = [tuple(r) for r in grid.collect()]
+    document = spark.createDataFrame(
+        [
+            (
+                "train_validation_split",
+                0.8,
+                grid_rows,
+                (record["best_reg_param"], record["best_elastic_net_param"]),
+                (record["rmse"], record["mae"], record["r2"]),
+                list(FARE_FEATURES),
+                input_rows,
+                used,
+            )
+        ],
+        "method string, train_ratio double, "
+        "param_grid array<struct<reg_param:double,elastic_net_param:double,validation_rmse:double,is_best:boolean>>, "
+        "best_params struct<reg_param:double,elastic_net_param:double>, "
+        "test_metrics struct<rmse:double,mae:double,r2:double>, features array<string>, "
+        "input_rows bigint, rows_used bigint",
+    )
+    sinks.write_metrics(document, f"{out_dir}/metrics")
+    return JobResult(
+        result,
+        {"grid": grid, "pickup_period_summary": periods, "record": document},
+        {"metrics": f"{out_dir}/metrics", "pickup_period_summary": f"{out_dir}/pickup_period_summary"},
+        model=tuned.bestModel,
+    )
 
 
 NETWORK_SCHEMA = "train_rows bigint, test_rows bigint, epochs int, rmse double, mae double, r2 double"
@@ -353,4 +378,5 @@ def run_network(
         result,
         {"predictions": predictions, "history": history, "record": record},
         {"metrics": f"{out_dir}/metrics", "training_rows": rows_path, "predictions": predictions_path},
+        model=model,
     )

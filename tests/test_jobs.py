@@ -41,11 +41,17 @@ def test_processing_job_rejects_missing_columns(spark, sf001, scratch):
 
 def test_pipeline_and_tuning_records(spark, sf01, scratch):
     clean = queries.clean_trips(spark, sf01)
-    pipe = jobs.run_pipeline(clean, f"{scratch}/p").result.first()
+    pipe_job = jobs.run_pipeline(clean, f"{scratch}/p")
+    pipe = pipe_job.result.first()
     assert pipe.features == list(queries.FARE_FEATURES) and 0 <= pipe.mae <= pipe.rmse and pipe.r2 <= 1
+    # The fitted unit scores new rows on its own.
+    fresh = queries.fare_model_frame(spark, sf01).limit(5)
+    assert pipe_job.model.transform(fresh).select("prediction").count() == 5
     tuned = jobs.run_tuning(clean, f"{scratch}/t")
     grid = tuned.outputs["grid"].collect()
     best = min(grid, key=lambda r: r.validation_rmse)
     row = tuned.result.first()
     assert (row.best_reg_param, row.best_elastic_net_param) == (best.reg_param, best.elastic_net_param)
     assert len(glob.glob(f"{scratch}/t/pickup_period_summary/*.csv")) == 1
+    stored = spark.read.json(tuned.paths["metrics"]).first()
+    assert len(stored.param_grid) == 4 and stored.best_params.reg_param == row.best_reg_param
