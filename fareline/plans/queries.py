@@ -419,9 +419,7 @@ def trip_file_preview(spark: SparkSession, data_dir: str, n: int = 1000) -> Data
     """Schema with row and null counts of the raw table; the first ``n`` rows by
     trip_id are exported as a headed CSV file."""
     raw = raw_trips(spark, data_dir)
-    sinks.write_report_csv(
-        reports.preview(raw, n, order_by=[TRIP_ID]), f"{run_dir(spark, 'trip_file_preview')}/preview"
-    )
+    sinks.export_preview(raw, f"{run_dir(spark, 'trip_file_preview')}/preview", n, (TRIP_ID,))
     return quality.column_profile(raw)
 
 

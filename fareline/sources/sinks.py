@@ -44,6 +44,15 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def export_preview(df: DataFrame, path: str, n: int = 1000, order_by: tuple[str, ...] = ("trip_id",)) -> None:
+    """Write the first ``n`` rows in ``order_by`` order, all columns, as one headed CSV file.
+
+    The rows are chosen by a distributed top-k (each task keeps at most ``n``), so
+    the preview costs one scan however large the table is.
+    """
+    write_report_csv(df.orderBy(*order_by).limit(n), path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV written by this module with a declared schema."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)

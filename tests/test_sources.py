@@ -130,3 +130,14 @@ def test_materialize_writes_monday_weekdays(spark, sf001, scratch):
     jobs.materialize_clean(raw.limit(0), f"{scratch}/empty")
     empty = spark.read.parquet(f"{scratch}/empty")
     assert empty.count() == 0 and tuple(empty.columns) == CLEAN_COLUMNS
+
+
+def test_export_preview_writes_first_rows_in_full(spark, sf001, scratch):
+    raw = queries.raw_trips(spark, sf001)
+    sinks.export_preview(raw.repartition(4), f"{scratch}/preview", 7)
+    files = glob.glob(f"{scratch}/preview/*.csv")
+    assert len(files) == 1
+    back = sinks.read_csv(spark, f"{scratch}/preview", raw.schema).collect()
+    expected = raw.orderBy("trip_id").limit(7).collect()
+    assert [r.trip_id for r in back] == [r.trip_id for r in expected]
+    assert [r.tpep_pickup_datetime for r in back] == [r.tpep_pickup_datetime for r in expected]
