@@ -21,15 +21,21 @@ each) so that each shard still takes enough optimizer steps.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tasks run this module's functions; ship them by value so Python workers need
+# not be able to import the package from wherever the driver was started.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LAYERS = (9, 64, 32, 1)
 HUBER_DELTA = 1.0
 ADAM_BETA1 = 0.9

@@ -66,3 +66,41 @@ def test_many_shards_average_to_a_working_model(spark, sf01, scratch):
     res = out.result.first()
     sd = out.outputs["predictions"].agg(F.stddev_pop("label")).first()[0]
     assert res.rmse < sd
+
+
+WORKER_SCRIPT = """
+import sys
+sys.path.insert(0, {repo!r})
+import numpy as np
+from pyspark.sql import SparkSession
+from fareline.functions import features as fx
+from fareline.models import network
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+model = network.NetworkModel(params=network.init_params(1), feature_cols=tuple(f"x{{i}}" for i in range(9)))
+df = spark.createDataFrame([tuple(float(i + j) for j in range(9)) for i in range(20)], ", ".join(f"x{{i}} double" for i in range(9)))
+out = network.predict_network(model, df, 10.0, 2.0).collect()
+expected = network.forward(model.params, np.array([[float(i + j) for j in range(9)] for i in range(20)])) * 2.0 + 10.0
+assert np.allclose([r.prediction for r in out], expected)
+labels = spark.createDataFrame([(5,), (None,)], "h int").select(fx.pickup_period_udf("h").alias("p")).collect()
+assert [r.p for r in labels] == ["morning", "unknown"]
+print("workers-ok")
+"""
+
+
+def test_tasks_run_without_the_package_on_the_worker_path(tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = str(Path(__file__).resolve().parents[1])
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    result = subprocess.run(
+        [sys.executable, "-c", WORKER_SCRIPT.format(repo=repo)],
+        cwd=tmp_path,
+        env=env,
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert "workers-ok" in result.stdout, result.stderr[-3000:]
