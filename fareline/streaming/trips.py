@@ -150,8 +150,12 @@ class StreamPaths:
 
 
 def _write_state(paths: StreamPaths):
+    """Each trigger stores the complete state (at most five rows) in a folder named
+    after its batch id; an earlier summary is never removed while a newer one is
+    being written, and a replayed trigger rewrites only its own folder."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(paths.summary)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{paths.summary}/batch_id={batch_id}")
 
     return write
 
@@ -205,7 +209,9 @@ def run_trip_stream_summaries(events: DataFrame, paths: StreamPaths, state_parti
 
 def read_period_summary(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The running summary as of the last completed trigger."""
-    return finish_period_summary(spark.read.parquet(paths.summary))
+    states = spark.read.parquet(paths.summary)
+    latest = states.agg(F.max("batch_id")).scalar()
+    return finish_period_summary(states.filter(F.col("batch_id") == latest).drop("batch_id"))
 
 
 def read_delivery_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
