@@ -48,3 +48,36 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+GIB = 1 << 30
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Spark settings sized for a job reading ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    * Scans: splits of 512 MiB of compressed Parquet (a few GiB decoded), so a
+      100 TB input runs as about 200,000 tasks rather than 800,000.
+    * Shuffles: the reports shuffle only partial aggregates, so their exchanges are
+      tiny; the large exchanges are the range sort behind row positions and model
+      rows spread for fitting. Their initial partition count allows about 1 GiB of
+      input per partition (at least three waves of the cluster), and adaptive
+      execution coalesces them toward 256 MiB and splits skewed ones.
+    """
+    shuffle = max(3 * total_cores, min(100_000, input_bytes // GIB))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(512 << 20),
+        "spark.sql.shuffle.partitions": str(int(shuffle)),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "32",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on the session (for example :func:`scale_settings`)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -59,3 +59,13 @@ def test_retention_by_file_includes_empty_files(spark, sf001, scratch):
     assert sum(r.clean_rows for r in out) == summary.clean_rows
     assert any(r.raw_rows == 0 and r.clean_rows == 0 for r in out)
     assert len(out) == len(files.inputFiles())
+
+
+def test_scale_settings_grow_with_input():
+    from fareline.session import scale_settings
+
+    small = scale_settings(10 << 30, 8)
+    large = scale_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(large["spark.sql.shuffle.partitions"]) == 100_000
+    assert large["spark.sql.adaptive.enabled"] == "true"
