@@ -88,24 +88,27 @@ def tune_fare_pipeline(
     max_iter: int = 20,
     train_ratio: float = 0.8,
     seed: int = 42,
-    parallelism: int = 2,
+    parallelism: int | None = None,
 ) -> TrainValidationSplitModel:
     """Choose regParam x elasticNetParam by validation RMSE; the winner is refitted on all of ``train``.
 
     The grid is ordered with regParam varying slowest; ties go to the earlier point.
+    Grid points are fitted concurrently (all at once by default); the choice does
+    not depend on the parallelism.
     """
     pipeline = fare_pipeline(features, max_iter=max_iter)
     lr = pipeline.getStages()[-1]
     builder = ParamGridBuilder()
     for name, values in grid.items():
         builder = builder.addGrid(lr.getParam(name), list(values))
+    param_maps = builder.build()
     tvs = TrainValidationSplit(
         estimator=pipeline,
-        estimatorParamMaps=builder.build(),
+        estimatorParamMaps=param_maps,
         evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
         trainRatio=train_ratio,
         seed=seed,
-        parallelism=parallelism,
+        parallelism=parallelism or len(param_maps),
     )
     return tvs.fit(train)
 

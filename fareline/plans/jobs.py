@@ -8,6 +8,7 @@ persisted for the duration of the job and released at its end.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -93,9 +94,14 @@ def run_processing(
     stored = spark.read.parquet(clean_path)
     bundle = reports.report_bundle(stored)
     paths = {"clean_trips": clean_path, "raw_profile": f"{out_dir}/raw_profile"}
-    for name, report in bundle.items():
-        paths[name] = f"{out_dir}/reports/{name}"
-        sinks.write_report_csv(report, paths[name])
+    report_paths = {name: f"{out_dir}/reports/{name}" for name in bundle}
+    paths.update(report_paths)
+    # The first report materializes the shared cached bundle; the rest are
+    # independent one-task writes, submitted together.
+    first, *rest = bundle
+    sinks.write_report_csv(bundle[first], report_paths[first])
+    with ThreadPoolExecutor(max_workers=len(rest) or 1) as pool:
+        list(pool.map(lambda n: sinks.write_report_csv(bundle[n], report_paths[n]), rest))
     return JobResult(retention_df, {"raw_profile": profile_df, **bundle}, paths)
 
 

@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-from pathlib import Path
 
-import duckdb
 import pytest
+from oracle import data_root
 from pyspark.sql import SparkSession
 
 
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -52,9 +46,3 @@ def odd() -> str:
 def scratch(tmp_path) -> str:
     return str(tmp_path)
 
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for p in Path(data_dir).glob("*.parquet"):
-        con.sql(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
-    return con

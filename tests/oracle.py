@@ -4,11 +4,27 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+from pathlib import Path
+
+import duckdb
 
-from conftest import duck
 from fareline.plans import reference
 
 
+def data_root() -> Path:
+    """The folder holding the sf0.001, sf0.01, sf0.1 and odd table folders."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every table of ``data_dir`` as a view named after it."""
+    con = duckdb.connect()
+    for p in Path(data_dir).glob("*.parquet"):
+        con.sql(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
+    return con
+
+
 def norm(v):
     if v is None:
         return None

@@ -17,7 +17,7 @@ from fareline.sources.trips import read_trips
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_profile_matches_reference(spark, name, scale):
-    from conftest import data_root
+    from oracle import data_root
 
     folder = str(data_root() / scale)
     assert_matches(getattr(queries, name)(spark, folder), folder, name)

@@ -70,7 +70,7 @@ def test_pickup_period_label_matches_reference(spark, odd):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_pickup_zone_summary_matches_reference(spark, scale):
-    from conftest import data_root
+    from oracle import data_root
 
     folder = str(data_root() / scale)
     n = assert_matches(queries.pickup_zone_summary(spark, folder), folder, "pickup_zone_summary", ordered=True)
