@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.cleaning import clean_condition, select_trip_columns
 from fareline.schema import DEFAULT_RULES, RANGE_COLUMNS, REQUIRED_COLUMNS, Bound
-from fareline.sources.sinks import input_file_names
+from fareline.sources.trips import input_file_names
 
 VARIANCE_FLOOR = 1e-12
 

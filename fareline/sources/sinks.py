@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.sources.trips import input_file_names
+
 # Timestamps in CSV keep all six fractional digits (Spark's default keeps three).
 CSV_TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -85,10 +87,6 @@ def parquet_to_csv(raw: DataFrame, dst: str, stem_column: str = "file_stem") ->
     )
 
 
-def input_file_names(df: DataFrame) -> list[str]:
-    """Base names of the files behind ``df``, from the planner's file index (no data is read)."""
-    return sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in df.inputFiles()})
-
 
 def write_metrics(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a metrics record (one or a few rows) as JSON."""

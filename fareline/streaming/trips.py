@@ -168,40 +168,45 @@ def _write_log(paths: StreamPaths):
     return write
 
 
-def start_trip_stream_summaries(
-    events: DataFrame, paths: StreamPaths, state_partitions: int = 4
-) -> list[StreamingQuery]:
+def stream_session(spark: SparkSession, state_partitions: int = 4) -> SparkSession:
+    """A child session (same cluster, own settings) whose stateful queries keep their
+    state in ``state_partitions`` partitions. The running summary has at most five
+    keys, so a few state partitions avoid thousands of near-empty state-store tasks
+    per trigger; the width is fixed by a checkpoint's first run."""
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            child.conf.set(key, value)
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return child
+
+
+def start_trip_stream_summaries(events: DataFrame, paths: StreamPaths) -> list[StreamingQuery]:
     """Start the running-summary and per-delivery-log queries; both drain what is
-    available now and stop. ``state_partitions`` sizes the state store (fixed at
-    the first run of a checkpoint)."""
-    spark = events.sparkSession
+    available now and stop. The state store is as wide as the events' session
+    shuffle setting (see :func:`stream_session`)."""
     enriched = enrich_trip_stream(events)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        state_query = (
-            running_period_state(enriched)
-            .writeStream.outputMode("complete")
-            .option("checkpointLocation", paths.summary_checkpoint)
-            .foreachBatch(_write_state(paths))
-            .trigger(availableNow=True)
-            .start()
-        )
-        log_query = (
-            enriched.writeStream.outputMode("append")
-            .option("checkpointLocation", paths.log_checkpoint)
-            .foreachBatch(_write_log(paths))
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    state_query = (
+        running_period_state(enriched)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", paths.summary_checkpoint)
+        .foreachBatch(_write_state(paths))
+        .trigger(availableNow=True)
+        .start()
+    )
+    log_query = (
+        enriched.writeStream.outputMode("append")
+        .option("checkpointLocation", paths.log_checkpoint)
+        .foreachBatch(_write_log(paths))
+        .trigger(availableNow=True)
+        .start()
+    )
     return [state_query, log_query]
 
 
-def run_trip_stream_summaries(events: DataFrame, paths: StreamPaths, state_partitions: int = 4) -> None:
+def run_trip_stream_summaries(events: DataFrame, paths: StreamPaths) -> None:
     """Drain the available deliveries through both queries and wait for them."""
-    for query in start_trip_stream_summaries(events, paths, state_partitions):
+    for query in start_trip_stream_summaries(events, paths):
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(f"stream query failed: {query.exception()}")
@@ -290,9 +295,9 @@ def trip_stream_summaries(
     """Streaming job: drain the deliveries available under ``source`` through the
     running summary and the per-delivery log (resuming from ``out_dir``'s
     checkpoints if they exist), then store the run record as JSON."""
-    events = read_trip_stream(spark, source, files_per_trigger=files_per_trigger)
+    events = read_trip_stream(stream_session(spark, state_partitions), source, files_per_trigger=files_per_trigger)
     paths = StreamPaths(out_dir)
-    run_trip_stream_summaries(events, paths, state_partitions)
+    run_trip_stream_summaries(events, paths)
     summary = read_period_summary(spark, paths)
     log = read_delivery_log(spark, paths)
     record = run_record(log, summary)
