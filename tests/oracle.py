@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-from fareline.plans import reference
+from fareline.plans import statements
 
 
 def data_root() -> Path:
@@ -56,7 +56,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def duck_rows(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
-    rel = duck(data_dir).sql(reference.statement(name))
+    rel = duck(data_dir).sql(statements.statement(name))
     return list(rel.columns), [tuple(norm(x) for x in r) for r in rel.fetchall()]
 
 

@@ -1,4 +1,4 @@
-"""Projection, completeness and cleaning against the reference statements and plans."""
+"""Projection, completeness and cleaning against their DuckDB statements and plans."""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ from fareline.sources.trips import read_trips
     "name", ["null_counts", "numeric_ranges", "retention_summary", "raw_quality_profile", "column_profile", "feature_stats"]
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_profile_matches_reference(spark, name, scale):
+def test_profile_matches_sql(spark, name, scale):
     from oracle import data_root
 
     folder = str(data_root() / scale)

@@ -1,4 +1,4 @@
-"""Reports against their reference statements, in order, and their plans."""
+"""Reports against their DuckDB statements, in order, and their plans."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ ORDERED_REPORTS = [
 
 
 @pytest.mark.parametrize("name", ORDERED_REPORTS)
-def test_report_matches_reference(spark, sf01, name):
+def test_report_matches_sql(spark, sf01, name):
     ordered = name not in ("trip_fare_quotes",)
     assert_matches(getattr(queries, name)(spark, sf01), sf01, name, ordered=ordered)
 
@@ -64,12 +64,12 @@ def test_sql_over_trips_runs_caller_statement(spark, sf01):
     assert hours == 24
 
 
-def test_pickup_period_label_matches_reference(spark, odd):
+def test_pickup_period_label_matches_sql(spark, odd):
     assert_matches(queries.pickup_period_label(spark, odd), odd, "pickup_period_label")
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_pickup_zone_summary_matches_reference(spark, scale):
+def test_pickup_zone_summary_matches_sql(spark, scale):
     from oracle import data_root
 
     folder = str(data_root() / scale)

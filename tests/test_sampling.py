@@ -31,7 +31,7 @@ def test_split_is_disjoint_and_complete(spark, sf01):
     assert abs(counts["test"] - 0.2 * n) <= 5 * math.sqrt(0.16 * n) + 1
 
 
-def test_every_fifth_split_matches_reference(spark, sf01):
+def test_every_fifth_split_matches_sql(spark, sf01):
     assert_matches(queries.every_fifth_test_split(spark, sf01), sf01, "every_fifth_test_split")
 
 

@@ -37,7 +37,7 @@ def test_conflicting_column_types_fail(spark, scratch):
         read_trips(spark, f"{scratch}/t").collect()
 
 
-def test_read_raw_trips_matches_reference(spark, sf01):
+def test_read_raw_trips_matches_sql(spark, sf01):
     assert_matches(queries.read_raw_trips(spark, sf01), sf01, "raw_trips")
 
 
