@@ -33,7 +33,7 @@ def test_column_names_match_case_exactly(spark):
 
 @pytest.mark.parametrize("name", ["trip_columns", "complete_trips", "trip_features", "valid_trips", "clean_trips"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_cleaning_steps_match_reference(spark, name, scale):
+def test_cleaning_steps_match_sql(spark, name, scale):
     from oracle import data_root
 
     folder = str(data_root() / scale)

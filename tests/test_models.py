@@ -26,7 +26,7 @@ from fareline.schema import FARE_FEATURES
         "bucket_class_distribution",
     ],
 )
-def test_model_inputs_match_reference(spark, sf01, name):
+def test_model_inputs_match_sql(spark, sf01, name):
     assert_matches(getattr(queries, name)(spark, sf01), sf01, name, rel=1e-7)
 
 
