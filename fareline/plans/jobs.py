@@ -301,7 +301,12 @@ def run_network(
     frame = sampling.cap_rows(prepare.fare_model_frame(clean), max_rows, [TRIP_ID])
     positioned = sampling.modulo_split(frame, [TRIP_ID], 5)
     columns = [*FARE_FEATURES, "label"]
-    stats = quality.stats_map(quality.feature_stats(positioned, columns))
+    stats_rows = quality.feature_stats(positioned, columns).collect()
+    stats = {r["column"]: (r["mean"], r["std"]) for r in stats_rows}
+    # Positions are dense from 0, so the split sizes follow from the row count.
+    n_rows = stats_rows[0]["row_count"] if stats_rows else 0
+    n_test = (n_rows + 4) // 5
+    n_train = n_rows - n_test
     z_cols = [f"z_{c}" for c in FARE_FEATURES]
     z = positioned.select(
         TRIP_ID,
@@ -311,8 +316,6 @@ def run_network(
         *[((F.col(c) - F.lit(stats[c][0])) / F.lit(stats[c][1])).alias(f"z_{c}") for c in FARE_FEATURES],
         ((F.col("label") - F.lit(stats["label"][0])) / F.lit(stats["label"][1])).alias("z_label"),
     )
-    counts = {r["split"]: r["count"] for r in z.groupBy("split").count().collect()}
-    n_train, n_test = counts.get("train", 0), counts.get("test", 0)
     rows_path = f"{out_dir}/training_rows"
     network.write_training_rows(
         z.filter(F.col("split") == "train").select("position", *z_cols, "z_label"),
