@@ -78,11 +78,13 @@ def _present(c: Column, dtype: T.DataType) -> Column:
 
 
 def completeness_condition(df: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -> Column:
-    """True when every required column is non-null and, for floating types, not NaN."""
+    """True when every required column is non-null and, for floating types, not NaN.
+
+    The trip duration needs no check of its own: it is null exactly when a
+    timestamp is, and a duration is never NaN.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     conds = [_present(F.col(c), types[c]) for c in required]
-    if "trip_duration_minutes" in types:
-        conds.append(_present(F.col("trip_duration_minutes"), T.DoubleType()))
     return reduce(lambda a, b: a & b, conds)
 
 
@@ -97,17 +99,48 @@ def bound_condition(column: str, bound: Bound) -> Column:
     return low & (c <= bound.high)
 
 
-def validity_condition(rules: Mapping[str, Bound] = DEFAULT_RULES) -> Column:
+def _interval_seconds(minutes: float) -> Column | None:
+    micros = minutes * 60_000_000
+    if not float(micros).is_integer():
+        return None
+    return F.expr(f"INTERVAL '{int(micros) / 1_000_000:.6f}' SECOND")
+
+
+def duration_bound_condition(bound: Bound) -> Column | None:
+    """The duration bound as a comparison of the elapsed wall-clock interval.
+
+    ``minutes = micros / 60e6`` is monotonic and exact at whole-microsecond
+    bounds, so comparing ``dropoff - pickup`` with an interval literal keeps the
+    same rows while costing one integer comparison instead of the full duration
+    arithmetic. Returns None when a bound is not a whole number of microseconds.
+    """
+    low, high = _interval_seconds(bound.low), _interval_seconds(bound.high)
+    if low is None or high is None:
+        return None
+    elapsed = F.col("tpep_dropoff_datetime") - F.col("tpep_pickup_datetime")
+    above = (elapsed >= low) if bound.low_inclusive else (elapsed > low)
+    return above & (elapsed <= high)
+
+
+def validity_condition(rules: Mapping[str, Bound] = DEFAULT_RULES, columns: Iterable[str] = ()) -> Column:
     """Conjunction of all range rules. A null comparison rejects the row (a filter
     keeps only true), and NaN fails every upper bound because Spark orders NaN
-    above all numbers. Plain comparisons keep source bounds pushable to Parquet."""
-    conds = [bound_condition(c, b) for c, b in rules.items()]
+    above all numbers. Plain comparisons keep source bounds pushable to Parquet.
+    When both timestamps are among ``columns`` the duration bound compares the
+    elapsed interval directly (see :func:`duration_bound_condition`)."""
+    present = set(columns)
+    conds = []
+    for name, bound in rules.items():
+        cond = None
+        if name == "trip_duration_minutes" and {"tpep_pickup_datetime", "tpep_dropoff_datetime"} <= present:
+            cond = duration_bound_condition(bound)
+        conds.append(cond if cond is not None else bound_condition(name, bound))
     return reduce(lambda a, b: a & b, conds)
 
 
 def filter_valid(df: DataFrame, rules: Mapping[str, Bound] = DEFAULT_RULES) -> DataFrame:
     """Keep enriched trips inside every validity range."""
-    return df.filter(validity_condition(rules))
+    return df.filter(validity_condition(rules, df.columns))
 
 
 def clean_trips(
@@ -122,7 +155,7 @@ def clean_trips(
     """
     projected = select_trip_columns(raw)
     enriched = add_trip_features(projected, weekday_base)
-    keep = completeness_condition(enriched) & validity_condition(rules)
+    keep = completeness_condition(enriched) & validity_condition(rules, enriched.columns)
     return enriched.filter(keep)
 
 
@@ -136,11 +169,13 @@ def clean_condition(
     feats = feature_columns(weekday_base)
     types = {f.name: f.dataType for f in df.schema.fields}
     conds = [_present(F.col(c), types[c]) for c in REQUIRED_COLUMNS]
-    conds.append(_present(feats["trip_duration_minutes"], T.DoubleType()))
     for name, bound in rules.items():
-        c = feats.get(name, F.col(name))
-        low = (c >= bound.low) if bound.low_inclusive else (c > bound.low)
-        conds.append(low & (c <= bound.high))
+        cond = duration_bound_condition(bound) if name == "trip_duration_minutes" else None
+        if cond is None:
+            c = feats.get(name, F.col(name))
+            low = (c >= bound.low) if bound.low_inclusive else (c > bound.low)
+            cond = low & (c <= bound.high)
+        conds.append(cond)
     return reduce(lambda a, b: a & b, conds)
 
 
@@ -153,6 +188,7 @@ __all__ = [
     "clean_trips",
     "completeness_condition",
     "drop_incomplete",
+    "duration_bound_condition",
     "feature_columns",
     "filter_valid",
     "select_trip_columns",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators import cleaning
 from fareline.plans import inspect, queries
-from fareline.schema import CLEAN_COLUMNS, RAW_TRIP_SCHEMA, SOURCE_COLUMNS
+from fareline.schema import CLEAN_COLUMNS, DEFAULT_RULES, RAW_TRIP_SCHEMA, SOURCE_COLUMNS
 from fareline.sources.trips import read_trips, trip_table_path
 
 
@@ -81,3 +81,34 @@ def test_clean_scan_reads_only_needed_columns(spark, sf01):
     raw = read_trips(spark, trip_table_path(sf01, "yellow_trips"))
     (schema,) = inspect.read_schemas(cleaning.clean_trips(raw).select("pickup_hour"))
     assert "VendorID" not in schema and "cbd_congestion_fee" not in schema and "tip_amount" not in schema
+
+
+@pytest.mark.parametrize(
+    "elapsed,kept",
+    [
+        (dt.timedelta(minutes=180), True),
+        (dt.timedelta(minutes=180, microseconds=1), False),
+        (dt.timedelta(0), False),
+        (dt.timedelta(microseconds=1), False),
+        (dt.timedelta(minutes=2), True),
+        (dt.timedelta(minutes=-2), False),
+    ],
+)
+def test_duration_bounds_at_microsecond_precision(spark, elapsed, kept):
+    t0 = dt.datetime(2025, 3, 9, 1, 30)
+    # A 1-microsecond trip is in the duration range but far too fast, so only
+    # the 2-minute and 180-minute cases pass every rule; distance and fare keep
+    # their speed and fare per mile inside the ranges.
+    miles = 0.5 if elapsed <= dt.timedelta(minutes=2) else 20.0
+    fare = 10.0 if miles < 1 else 40.0
+    row = {f.name: None for f in RAW_TRIP_SCHEMA.fields}
+    row.update(
+        trip_id=1, VendorID=1, tpep_pickup_datetime=t0, tpep_dropoff_datetime=t0 + elapsed, passenger_count=1,
+        trip_distance=miles, payment_type=1, fare_amount=fare, total_amount=fare + 2, extra=0.0, mta_tax=0.5,
+        improvement_surcharge=1.0,
+    )
+    df = spark.createDataFrame([tuple(row[f.name] for f in RAW_TRIP_SCHEMA.fields)], RAW_TRIP_SCHEMA)
+    feats = cleaning.add_trip_features(cleaning.select_trip_columns(df))
+    generic = feats.filter(cleaning.validity_condition(DEFAULT_RULES)).count()
+    fast = cleaning.clean_trips(df).count()
+    assert fast == generic == (1 if kept else 0)
