@@ -121,38 +121,36 @@ REPORT_KEYS = {
 }
 
 
-def report_bundle(clean: DataFrame) -> dict[str, DataFrame]:
-    """The five trip reports from one scan of ``clean``.
+def report_groups(clean: DataFrame) -> DataFrame:
+    """Every group of the five trip reports from one scan of ``clean``.
 
-    A single grouping-sets aggregate computes every report's groups at once
-    (tasks pre-aggregate, so at most a few dozen rows per task are shuffled).
-    Its result is small, so it is cached and each report is a filter over it.
+    A single grouping-sets aggregate computes all groups at once (tasks
+    pre-aggregate, so at most a few dozen rows per task are shuffled). The result
+    has one row per report group, so callers may persist it cheaply.
     """
     keys = sorted({k for ks in REPORT_KEYS.values() for k in ks})
     sets = [[F.col(k) for k in ks] for ks in REPORT_KEYS.values()]
-    bundle = (
-        clean.groupingSets(
-            sets,
-            *[F.col(k) for k in keys],
-        )
-        .agg(
-            F.grouping_id().alias("_gid"),
-            _trip_count(),
-            F.avg("fare_amount").alias("_fare"),
-            F.avg("trip_duration_minutes").alias("_duration"),
-            F.avg("trip_distance").alias("_distance"),
-            F.avg("total_amount").alias("_total"),
-            F.avg("tip_amount").alias("_tip"),
-            F.sum("total_amount").alias("_revenue"),
-        )
-        .cache()
+    return clean.groupingSets(sets, *[F.col(k) for k in keys]).agg(
+        F.grouping_id().alias("_gid"),
+        _trip_count(),
+        F.avg("fare_amount").alias("_fare"),
+        F.avg("trip_duration_minutes").alias("_duration"),
+        F.avg("trip_distance").alias("_distance"),
+        F.avg("total_amount").alias("_total"),
+        F.avg("tip_amount").alias("_tip"),
+        F.sum("total_amount").alias("_revenue"),
     )
 
+
+def reports_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
+    """The five trip reports, each a filter and projection of :func:`report_groups`."""
+    keys = sorted({k for ks in REPORT_KEYS.values() for k in ks})
+
     def gid(ks: tuple[str, ...]) -> int:
         return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in ks)
 
     def part(name: str) -> DataFrame:
-        return bundle.filter(F.col("_gid") == gid(REPORT_KEYS[name]))
+        return groups.filter(F.col("_gid") == gid(REPORT_KEYS[name]))
 
     r = round_half_up
     return {
@@ -195,6 +193,11 @@ def report_bundle(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def report_bundle(clean: DataFrame) -> dict[str, DataFrame]:
+    """The five trip reports from one scan of ``clean`` (see :func:`report_groups`)."""
+    return reports_from_groups(report_groups(clean))
+
+
 def pickup_zone_summary(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue, average fare and distance per pickup zone, with the zone's names
     and its share of all trips; busiest first, ties by zone id.
@@ -255,6 +258,8 @@ __all__ = [
     "pickup_zone_summary",
     "preview",
     "report_bundle",
+    "report_groups",
+    "reports_from_groups",
     "trips_by_hour",
     "weekend_bucket_summary",
 ]

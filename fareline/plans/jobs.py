@@ -92,16 +92,20 @@ def run_processing(
     sinks.write_metrics(profile_df, f"{out_dir}/raw_profile")
 
     stored = spark.read.parquet(clean_path)
-    bundle = reports.report_bundle(stored)
+    groups = reports.report_groups(stored).persist(StorageLevel.MEMORY_AND_DISK)
+    bundle = reports.reports_from_groups(groups)
     paths = {"clean_trips": clean_path, "raw_profile": f"{out_dir}/raw_profile"}
     report_paths = {name: f"{out_dir}/reports/{name}" for name in bundle}
     paths.update(report_paths)
-    # The first report materializes the shared cached bundle; the rest are
-    # independent one-task writes, submitted together.
-    first, *rest = bundle
-    sinks.write_report_csv(bundle[first], report_paths[first])
-    with ThreadPoolExecutor(max_workers=len(rest) or 1) as pool:
-        list(pool.map(lambda n: sinks.write_report_csv(bundle[n], report_paths[n]), rest))
+    try:
+        # The first report fills the small persisted groups; the rest are
+        # independent one-task writes, submitted together.
+        first, *rest = bundle
+        sinks.write_report_csv(bundle[first], report_paths[first])
+        with ThreadPoolExecutor(max_workers=len(rest) or 1) as pool:
+            list(pool.map(lambda n: sinks.write_report_csv(bundle[n], report_paths[n]), rest))
+    finally:
+        groups.unpersist()
     return JobResult(retention_df, {"raw_profile": profile_df, **bundle}, paths)
 
 
