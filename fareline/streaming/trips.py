@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -205,23 +206,42 @@ def start_trip_stream_summaries(events: DataFrame, paths: StreamPaths) -> list[S
 
 
 def run_trip_stream_summaries(events: DataFrame, paths: StreamPaths) -> None:
-    """Drain the available deliveries through both queries and wait for them."""
-    for query in start_trip_stream_summaries(events, paths):
+    """Drain the available deliveries through both queries, wait for both, and
+    raise if either failed."""
+    queries = start_trip_stream_summaries(events, paths)
+    for query in queries:
         query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(f"stream query failed: {query.exception()}")
+    failures = [str(q.exception()) for q in queries if q.exception() is not None]
+    if failures:
+        raise RuntimeError("stream query failed: " + "; ".join(failures))
+
+
+STATE_SCHEMA = "pickup_period string, trip_count bigint, avg_estimated_fare double, avg_distance double, avg_duration_minutes double"
+PARTIALS_SCHEMA = (
+    "micro_batch_id int, trip_count bigint, fare_sum double, fare_n bigint, distance_sum double, distance_n bigint"
+)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str, partition_column: str) -> DataFrame:
+    """Stored trigger outputs, or no rows when the stream has not written any yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if (exc.getCondition() or "") not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], f"{schema}, {partition_column} bigint")
 
 
 def read_period_summary(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The running summary as of the last completed trigger."""
-    states = spark.read.parquet(paths.summary)
+    """The running summary as of the last completed trigger (no rows before the first)."""
+    states = _read_or_empty(spark, paths.summary, STATE_SCHEMA, "batch_id")
     latest = states.agg(F.max("batch_id")).scalar()
     return finish_period_summary(states.filter(F.col("batch_id") == latest).drop("batch_id"))
 
 
 def read_delivery_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The per-delivery summary from the durable log."""
-    partials = spark.read.parquet(paths.log).drop("trigger")
+    """The per-delivery summary from the durable log (no rows before the first trigger)."""
+    partials = _read_or_empty(spark, paths.log, PARTIALS_SCHEMA, "trigger").drop("trigger")
     return micro_batch_summary_from_partials(partials)
 
 

@@ -125,3 +125,12 @@ def test_ingest_and_enrich_keep_every_delivered_row(spark, odd, scratch):
     unknown = back.filter(F.col("pickup_hour").isNull())
     assert unknown.filter(F.col("pickup_period") != "unknown").count() == 0
     assert unknown.filter(F.col("estimated_fare").isNotNull()).count() == 0
+
+
+def test_stream_with_no_deliveries_yet(spark, scratch):
+    empty = spark.createDataFrame([], TRIP_EVENT_SCHEMA)
+    empty.write.parquet(f"{scratch}/in/delivery=0")
+    res = st.trip_stream_summaries(spark, f"{scratch}/in", f"{scratch}/out", files_per_trigger=1)
+    assert res.summary.collect() == [] and res.micro_batches.collect() == []
+    record = res.record.first()
+    assert record.total_events == 0 and record.micro_batch_count == 0
