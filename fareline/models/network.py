@@ -28,6 +28,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,6 +228,39 @@ def write_training_rows(
     )
 
 
+STATE_SCHEMA = (
+    "epoch int, sync_round int, params array<double>, m array<double>, v array<double>, step long, "
+    "totals array<double>, history array<struct<epoch:int,loss:double,scaled_rmse:double,scaled_mae:double>>"
+)
+
+
+def save_state(spark: SparkSession, state_dir: str, epoch: int, rnd: int, params, m, v, step, totals, history) -> None:
+    """Store the optimizer state after a sync round (one small row) in the shared folder."""
+    row = (
+        epoch,
+        rnd,
+        [float(x) for x in params],
+        [float(x) for x in m],
+        [float(x) for x in v],
+        int(step),
+        [float(x) for x in totals],
+        [(h["epoch"], h["loss"], h["scaled_rmse"], h["scaled_mae"]) for h in history],
+    )
+    spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{state_dir}/epoch={epoch}/sync_round={rnd}"
+    )
+
+
+def load_latest_state(spark: SparkSession, state_dir: str):
+    """The last stored optimizer state under ``state_dir``, or None."""
+    try:
+        states = spark.read.parquet(state_dir)
+    except AnalysisException:
+        return None
+    latest = states.orderBy(F.col("epoch").desc(), F.col("sync_round").desc()).limit(1).collect()
+    return latest[0] if latest else None
+
+
 def fit_network(
     spark: SparkSession,
     rows_path: str,
@@ -239,22 +273,39 @@ def fit_network(
     rounds_per_epoch: int = 4,
     min_shard_rows: int = 50_000,
     seed: int = 42,
+    state_dir: str | None = None,
 ) -> NetworkModel:
     """Train on rows written by :func:`write_training_rows`; returns the averaged model
     and its per-epoch history (mean Huber loss and standardized RMSE and MAE over the
-    rows seen, measured before each step's update)."""
+    rows seen, measured before each step's update).
+
+    With ``state_dir`` the optimizer state is stored after every sync round, and a
+    new call with the same folder continues after the last stored round, so a
+    restarted job repeats at most one round.
+    """
     sc = spark.sparkContext
     params = init_params(seed)
     m = np.zeros_like(params)
     v = np.zeros_like(params)
     step = 0
-    history = []
+    history: list[dict] = []
+    start_epoch, start_round, carried = 1, 0, np.zeros(4)
+    saved = load_latest_state(spark, state_dir) if state_dir else None
+    if saved is not None:
+        params, m, v = (np.array(saved[k], dtype=np.float64) for k in ("params", "m", "v"))
+        step = int(saved["step"])
+        history = [h.asDict() for h in saved["history"]]
+        start_epoch, start_round = int(saved["epoch"]), int(saved["sync_round"]) + 1
+        carried = np.array(saved["totals"], dtype=np.float64)
+        if start_round >= rounds_per_epoch:
+            start_epoch, start_round, carried = start_epoch + 1, 0, np.zeros(4)
     rows = spark.read.parquet(rows_path)
     rows_per_round = max(1, math.ceil(n_rows / rounds_per_epoch))
     max_shards = max(1, rows_per_round // max(1, min_shard_rows))
-    for epoch in range(1, epochs + 1):
-        totals = np.zeros(4)
-        for r in range(rounds_per_epoch):
+    for epoch in range(start_epoch, epochs + 1):
+        totals = carried if epoch == start_epoch else np.zeros(4)
+        first_round = start_round if epoch == start_epoch else 0
+        for r in range(first_round, rounds_per_epoch):
             part = rows.filter(F.col("sync_round") == r).select("position", *feature_cols, label_col)
             if part.rdd.getNumPartitions() > max_shards:
                 part = part.coalesce(max_shards)
@@ -277,23 +328,26 @@ def fit_network(
                 .toPandas()
             )
             state_b.unpersist()
-            if merged.empty:
-                continue
-            params = merged["params"].to_numpy()
-            m = merged["m"].to_numpy()
-            v = merged["v"].to_numpy()
-            step += int(merged["steps"].iloc[0])
-            first = merged.iloc[0]
-            totals += [first["n"], first["loss_sum"], first["se_sum"], first["ae_sum"]]
-        n_seen = max(totals[0], 1.0)
-        history.append(
-            {
-                "epoch": epoch,
-                "loss": float(totals[1] / n_seen),
-                "scaled_rmse": float(math.sqrt(totals[2] / n_seen)),
-                "scaled_mae": float(totals[3] / n_seen),
-            }
-        )
+            if not merged.empty:
+                params = merged["params"].to_numpy()
+                m = merged["m"].to_numpy()
+                v = merged["v"].to_numpy()
+                step += int(merged["steps"].iloc[0])
+                first = merged.iloc[0]
+                totals = totals + [first["n"], first["loss_sum"], first["se_sum"], first["ae_sum"]]
+            last_round = r == rounds_per_epoch - 1
+            if last_round:
+                n_seen = max(totals[0], 1.0)
+                history.append(
+                    {
+                        "epoch": epoch,
+                        "loss": float(totals[1] / n_seen),
+                        "scaled_rmse": float(math.sqrt(totals[2] / n_seen)),
+                        "scaled_mae": float(totals[3] / n_seen),
+                    }
+                )
+            if state_dir:
+                save_state(spark, state_dir, epoch, r, params, m, v, step, totals, history)
     return NetworkModel(params=params, feature_cols=tuple(feature_cols), history=history)
 
 

@@ -339,6 +339,7 @@ def run_network(
         rounds_per_epoch=rounds_per_epoch,
         min_shard_rows=min_shard_rows,
         seed=seed,
+        state_dir=f"{out_dir}/optimizer_state",
     )
     test = z.filter(F.col("split") == "test").select(TRIP_ID, "label", *z_cols)
     predictions = network.predict_network(model, test, stats["label"][0], stats["label"][1]).select(

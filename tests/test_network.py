@@ -104,3 +104,25 @@ def test_tasks_run_without_the_package_on_the_worker_path(tmp_path):
         timeout=600,
     )
     assert "workers-ok" in result.stdout, result.stderr[-3000:]
+
+
+def test_training_resumes_from_stored_state(spark, scratch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(600, 9))
+    y = x @ rng.normal(size=9) * 0.3
+    # Made-up standardized rows for the test.
+    rows = spark.createDataFrame(
+        [(i, *map(float, x[i]), float(y[i])) for i in range(600)],
+        "position long, " + ", ".join(f"z{j} double" for j in range(9)) + ", zy double",
+    )
+    network.write_training_rows(rows, f"{scratch}/rows", 3, 600)
+    cols = [f"z{j}" for j in range(9)]
+    common = dict(batch_size=16, rounds_per_epoch=3, min_shard_rows=10_000)
+    whole = network.fit_network(spark, f"{scratch}/rows", cols, "zy", 600, epochs=2, **common)
+    network.fit_network(spark, f"{scratch}/rows", cols, "zy", 600, epochs=1, state_dir=f"{scratch}/state", **common)
+    resumed = network.fit_network(spark, f"{scratch}/rows", cols, "zy", 600, epochs=2, state_dir=f"{scratch}/state", **common)
+    assert np.allclose(resumed.params, whole.params)
+    assert [h["epoch"] for h in resumed.history] == [1, 2]
+    assert resumed.history[1]["loss"] == pytest.approx(whole.history[1]["loss"])
+    again = network.fit_network(spark, f"{scratch}/rows", cols, "zy", 600, epochs=2, state_dir=f"{scratch}/state", **common)
+    assert np.allclose(again.params, whole.params)
