@@ -55,3 +55,18 @@ def test_pipeline_and_tuning_records(spark, sf01, scratch):
     assert len(glob.glob(f"{scratch}/t/pickup_period_summary/*.csv")) == 1
     stored = spark.read.json(tuned.paths["metrics"]).first()
     assert len(stored.param_grid) == 4 and stored.best_params.reg_param == row.best_reg_param
+
+
+def test_processing_job_on_odd_rows_matches_statements(spark, odd, scratch):
+    from oracle import close, duck_rows, norm
+
+    out = jobs.run_processing(queries.raw_trips(spark, odd), scratch)
+    profile_cols, profile_rows = duck_rows(odd, "raw_quality_profile")
+    got = [norm(x) for x in out.outputs["raw_profile"].first()]
+    assert list(out.outputs["raw_profile"].columns) == profile_cols
+    assert all(close(a, b, 1e-12) for a, b in zip(got, profile_rows[0]))
+    for name in ["trips_by_hour", "payment_type_summary", "distance_bucket_summary", "monthly_revenue", "weekend_bucket_summary"]:
+        report = getattr(queries, name)(spark, odd)
+        stored = [tuple(norm(x) for x in r) for r in sinks.read_csv(spark, out.paths[name], report.schema).collect()]
+        _, expected = duck_rows(odd, name)
+        assert stored == expected, name

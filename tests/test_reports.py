@@ -83,3 +83,15 @@ def test_pickup_zone_summary_aggregates_before_joining(spark, sf01):
     assert plan.index("partial_count", join_at) > join_at
     shares = queries.pickup_zone_summary(spark, sf01).agg({"trip_share": "sum"}).first()[0]
     assert shares == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize(
+    "name", ["trips_by_hour", "payment_type_summary", "monthly_revenue", "pickup_period_summary", "tariff_error_by_period"]
+)
+def test_reports_combine_in_each_task_before_the_shuffle(spark, sf01, name):
+    plan = inspect.plan_text(getattr(queries, name)(spark, sf01), "simple").split("== Initial Plan ==")[-1]
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    below = "\n".join(lines[exchange:])
+    assert "HashAggregate" in below and "partial_" in below
+    assert "FileScan parquet" in below
