@@ -29,7 +29,7 @@ def sample_condition(fraction: float, seed: int = 42, key: Sequence[str] = (TRIP
     """True for the rows a Bernoulli sample keeps: each independently with probability ``fraction``."""
     if fraction >= 1.0:
         return F.lit(True)
-    return uniform_from_key(key, seed) < F.lit(float(fraction))
+    return uniform_from_key(key, seed, SAMPLE_STREAM) < F.lit(float(fraction))
 
 
 def sample_rows(
@@ -48,13 +48,21 @@ def sample_rows(
     return df.filter(sample_condition(fraction, seed, key))
 
 
-def uniform_from_key(key: Sequence[str], seed: int) -> Column:
+# Separate hash streams, so that a sample and a split drawn with the same seed
+# are independent of each other.
+SAMPLE_STREAM = "sample"
+SPLIT_STREAM = "split"
+
+
+def uniform_from_key(key: Sequence[str], seed: int, stream: str = SPLIT_STREAM) -> Column:
     """A value in [0, 1) drawn from a seeded 64-bit hash of the key columns.
 
     It depends only on the row's key, so it is the same however the data is
-    partitioned or ordered and whenever it is recomputed.
+    partitioned or ordered and whenever it is recomputed. Different ``stream``
+    names give independent values for the same key and seed.
     """
-    bits = F.xxhash64(F.lit(seed), *[F.col(c) for c in key]).bitwiseAND(F.lit((1 << 53) - 1))
+    hashed = F.xxhash64(F.lit(stream), F.lit(seed), *[F.col(c) for c in key])
+    bits = hashed.bitwiseAND(F.lit((1 << 53) - 1))
     return bits.cast("double") / F.lit(float(1 << 53))
 
 

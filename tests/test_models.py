@@ -123,3 +123,24 @@ def test_baseline_models_laws(spark, sf01):
     assert 0 <= row.mae <= row.rmse and 0.7 < row.r2 <= 1
     assert row.weighted_recall == pytest.approx(row.accuracy)
     assert row.sample_fraction == 1.0 and row.sample_rows <= row.input_rows
+
+
+def test_fare_predictions_equal_coefficients_applied_by_hand(spark, sf01):
+    coef = {r.term: r.coefficient for r in queries.ridge_fare_coefficients(spark, sf01).collect()}
+    rows = queries.fare_model_frame(spark, sf01).toPandas().set_index("trip_id")
+    by_hand = coef["intercept"] + sum(coef[c] * rows[c].astype(float) for c in FARE_FEATURES)
+    preds = queries.fare_predictions(spark, sf01).toPandas().set_index("trip_id")
+    assert len(preds) == len(rows)
+    assert np.allclose(preds.loc[rows.index, "prediction"], by_hand, rtol=1e-9, atol=1e-9)
+    assert np.array_equal(preds.loc[rows.index, "label"], rows["label"])
+
+
+def test_sampled_baseline_models_laws(spark, sf01):
+    row = queries.sampled_baseline_models(spark, sf01).first()
+    n = queries.bucket_class_distribution(spark, sf01).agg(F.sum("count")).first()[0]
+    assert row.sample_fraction == 0.03
+    assert abs(row.sample_rows - n * 0.03) <= 5 * (n * 0.03 * 0.97) ** 0.5 + 1
+    assert 0 <= row.mae <= row.rmse
+    for m in (row.accuracy, row.f1, row.weighted_precision, row.weighted_recall):
+        assert 0 <= m <= 1
+    assert row.weighted_recall == pytest.approx(row.accuracy)

@@ -76,3 +76,11 @@ def test_sampled_hourly_demand_within_error(spark, sf01):
         n = exact[r.pickup_hour].trip_count
         assert abs(r.estimated_trip_count - n) <= 5 * math.sqrt(n * (1 - f) / f) + 1 / f
         assert abs(r.avg_fare - exact[r.pickup_hour].avg_fare) <= 5 * fare_sd[r.pickup_hour] / math.sqrt(r.sampled_trips) + 0.01
+
+
+def test_sample_and_split_with_one_seed_are_independent(spark):
+    rows = spark.range(0, 20000).withColumnRenamed("id", "trip_id")
+    sample = sampling.sample_rows(rows, 0.1, 42)
+    train, test = sampling.random_split(sample, (0.8, 0.2), 42)
+    n = sample.count()
+    assert abs(test.count() - 0.2 * n) <= 5 * math.sqrt(0.16 * n) + 1
