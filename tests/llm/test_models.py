@@ -1,0 +1,68 @@
+"""Learned text scores by their accuracy on texts not seen in training, and page extraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from fareline.llm import main_text, queries, toxicity
+
+
+def accuracy(spark, data_dir: str, scores, label: str) -> float:
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", label)
+    held = scores.where("held_out").join(labels, "doc_id")
+    return held.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).first()[0]
+
+
+def test_toxicity_on_held_out_documents(spark, sf01):
+    scores = queries.toxicity_scores(spark, sf01)
+    assert scores.where("score < 0 or score > 1 or score is null").count() == 0
+    assert accuracy(spark, sf01, scores, "toxic") >= 0.93
+
+
+def test_quality_on_held_out_documents(spark, sf01):
+    scores = queries.quality_scores(spark, sf01)
+    assert scores.where("score < 0 or score > 1 or score is null").count() == 0
+    assert accuracy(spark, sf01, scores, "quality") >= 0.93
+
+
+def test_clauses_not_words_are_scored():
+    """Made-up insults: the clause around a word changes what it weighs."""
+    grammar = toxicity.Grammar({})
+    plain = grammar.score("it was an idiot move")
+    assert grammar.score("you are an idiot") > plain > grammar.score("he is not an idiot") > 0
+    assert plain > grammar.score("the paper reported an idiot") > 0
+    assert grammar.score("i will kill you") > grammar.score("they kill time. you wait") == 0
+    assert grammar.score("") == grammar.score("idiotic".replace("idiot", "patriot")) == 0
+
+
+def test_models_without_labels(spark):
+    none = spark.createDataFrame([], "text string, label int")
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "you idiot")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(none)).collect()}
+    assert found[1] == found[2] < 0.5 < found[3]
+
+
+PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header>
+<nav><ul><li><a href="/a">Menu</a></ul></nav><div class="ad">Buy</div>%s<form>Name</form>
+<div class="comments"><p>First!</p></div><footer>&copy; us</footer></body></html>"""
+
+
+def test_page_text(spark):
+    pages = [
+        (1, "http://a.example/1", PAGE % "<article><h1>One &amp; two</h1><p>A <b>bold</b>\n start<br>next<p>More<script>x('</p>')</script></article>"),
+        (2, "http://a.example/2", PAGE % "<article><h1>Only</h1><aside>Note</aside></article>"),
+        (3, "http://b.example/", PAGE % "<div id='content'><p>No article element</p></div>"),
+        (4, None, None),
+        (5, "not an address", ""),
+        (6, "http://c.example/", "plain < text &lt;b&gt;"),
+    ]
+    docs = spark.createDataFrame([(*p, "w", "h") for p in pages], "page_id long, url string, html string, wrapper string, host string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(docs).collect()}
+    assert found == {
+        1: "One & two\n\nA bold start next\n\nMore",
+        2: "Only",
+        3: "No article element",
+        4: "",
+        5: "",
+        6: "plain < text <b>",
+    }
