@@ -10,7 +10,6 @@ from fareline.functions.features import (
     pickup_hour,
     pickup_month,
     pickup_period,
-    pickup_period_udf,
     round_half_up,
     trip_distance_bucket,
     trip_duration_minutes,
@@ -26,7 +25,6 @@ __all__ = [
     "pickup_hour",
     "pickup_month",
     "pickup_period",
-    "pickup_period_udf",
     "round_half_up",
     "trip_distance_bucket",
     "trip_duration_minutes",

@@ -45,16 +45,15 @@ def classification_metrics(
 def metrics_from_confusion(cells: DataFrame) -> DataFrame:
     """Metrics from confusion cells with columns ``l``, ``p``, ``n``.
 
-    The three per-class sums derive from the same cells plan; Spark reuses its
-    exchange, so the predictions are scanned once.
+    Every cell counts once for its true class and once for its predicted class, so one
+    grouped pass over the cells gives all per-class sums.
     """
-    support = cells.groupBy(F.col("l").alias("k")).agg(F.sum("n").alias("s"))
-    predicted = cells.groupBy(F.col("p").alias("k")).agg(F.sum("n").alias("pn"))
-    correct = cells.filter(F.col("l") == F.col("p")).select(F.col("l").alias("k"), F.col("n").alias("t"))
+    true = F.struct(F.col("l").alias("k"), F.col("n").alias("s"), F.lit(0).cast("long").alias("pn"), F.when(F.col("l") == F.col("p"), F.col("n")).otherwise(0).alias("t"))
+    predicted = F.struct(F.col("p").alias("k"), F.lit(0).cast("long").alias("s"), F.col("n").alias("pn"), F.lit(0).cast("long").alias("t"))
+    sums = cells.select(F.inline(F.array(true, predicted))).groupBy("k")
     per_class = (
-        support.join(predicted, "k", "left")
-        .join(correct, "k", "left")
-        .select("k", "s", F.coalesce("pn", F.lit(0)).alias("pn"), F.coalesce("t", F.lit(0)).alias("t"))
+        sums.agg(F.sum("s").alias("s"), F.sum("pn").alias("pn"), F.sum("t").alias("t"))
+        .where("s > 0")
         .withColumn("precision", F.when(F.col("pn") > 0, F.col("t") / F.col("pn")).otherwise(F.lit(0.0)))
         .withColumn("recall", F.col("t") / F.col("s"))
         .withColumn(

@@ -14,8 +14,8 @@ synchronous model averaging (Zinkevich et al. 2010; McMahan et al. 2017):
   parameter index averages them by row count, so only the averaged 2,753
   parameters reach the driver, however many shards there are.
 
-Small inputs are coalesced to fewer shards (at least ``min_shard_rows`` rows
-each) so that each shard still takes enough optimizer steps.
+The number of shards is a parameter of the training, like the batch size: rows go
+to shards by position, so the result does not depend on the input's layout.
 """
 
 from __future__ import annotations
@@ -221,7 +221,7 @@ def write_training_rows(
     rnd = F.floor(F.col("position") * F.lit(rounds_per_epoch) / F.lit(max(n_rows, 1))).cast("int")
     (
         train.withColumn("sync_round", F.least(rnd, F.lit(rounds_per_epoch - 1)))
-        .sortWithinPartitions("position")
+        .sortWithinPartitions("sync_round", "position")
         .write.mode("overwrite")
         .partitionBy("sync_round")
         .parquet(path)
@@ -255,8 +255,10 @@ def load_latest_state(spark: SparkSession, state_dir: str):
     """The last stored optimizer state under ``state_dir``, or None."""
     try:
         states = spark.read.parquet(state_dir)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     latest = states.orderBy(F.col("epoch").desc(), F.col("sync_round").desc()).limit(1).collect()
     return latest[0] if latest else None
 
@@ -271,13 +273,14 @@ def fit_network(
     batch_size: int = 32,
     learning_rate: float = 0.001,
     rounds_per_epoch: int = 4,
-    min_shard_rows: int = 50_000,
+    shards: int = 4,
     seed: int = 42,
     state_dir: str | None = None,
 ) -> NetworkModel:
     """Train on rows written by :func:`write_training_rows`; returns the averaged model
     and its per-epoch history (mean Huber loss and standardized RMSE and MAE over the
-    rows seen, measured before each step's update).
+    rows seen, measured before each step's update). A round's rows are dealt to
+    ``shards`` tasks by position and taken in that order.
 
     With ``state_dir`` the optimizer state is stored after every sync round, and a
     new call with the same folder continues after the last stored round, so a
@@ -300,20 +303,18 @@ def fit_network(
         if start_round >= rounds_per_epoch:
             start_epoch, start_round, carried = start_epoch + 1, 0, np.zeros(4)
     rows = spark.read.parquet(rows_path)
-    rows_per_round = max(1, math.ceil(n_rows / rounds_per_epoch))
-    max_shards = max(1, rows_per_round // max(1, min_shard_rows))
     for epoch in range(start_epoch, epochs + 1):
         totals = carried if epoch == start_epoch else np.zeros(4)
         first_round = start_round if epoch == start_epoch else 0
         for r in range(first_round, rounds_per_epoch):
             part = rows.filter(F.col("sync_round") == r).select("position", *feature_cols, label_col)
-            if part.rdd.getNumPartitions() > max_shards:
-                part = part.coalesce(max_shards)
+            part = part.repartitionById(shards, F.pmod(F.col("position"), F.lit(shards)).cast("int"))
+            part = part.sortWithinPartitions("position")
             state_b = sc.broadcast((params, m, v, step))
             trainer = make_shard_trainer(state_b, feature_cols, label_col, batch_size, learning_rate)
-            shards = part.mapInPandas(trainer, SHARD_SCHEMA)
+            trained = part.mapInPandas(trainer, SHARD_SCHEMA)
             merged = (
-                shards.groupBy("idx")
+                trained.groupBy("idx")
                 .agg(
                     (F.sum(F.col("params") * F.col("n")) / F.sum("n")).alias("params"),
                     (F.sum(F.col("m") * F.col("n")) / F.sum("n")).alias("m"),

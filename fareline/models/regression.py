@@ -10,17 +10,19 @@ so the explicit scaler of the pipeline does not change the fitted function.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
 
-
+from fareline.models.metrics import regression_metrics
 from fareline.models.prepare import assemble_features
-from fareline.schema import FARE_FEATURES
+from fareline.operators.sampling import VALIDATION_STREAM, uniform_from_key
+from fareline.schema import FARE_FEATURES, TRIP_ID
 
 DEFAULT_GRID = {"regParam": (0.01, 0.1), "elasticNetParam": (0.0, 0.5)}
 
@@ -81,6 +83,19 @@ def fit_fare_pipeline(train: DataFrame, features: Sequence[str] = FARE_FEATURES,
     return fare_pipeline(features, **params).fit(train)
 
 
+@dataclass(frozen=True)
+class TunedFareModel:
+    """Validation error of each grid point, and the winner refitted on all training rows."""
+
+    grid: list[dict[str, float]]
+    validation_rmse: list[float]
+    model: PipelineModel
+
+    @property
+    def best(self) -> int:
+        return min(range(len(self.grid)), key=lambda i: (self.validation_rmse[i], i))
+
+
 def tune_fare_pipeline(
     train: DataFrame,
     features: Sequence[str] = FARE_FEATURES,
@@ -88,47 +103,37 @@ def tune_fare_pipeline(
     max_iter: int = 20,
     train_ratio: float = 0.8,
     seed: int = 42,
-    parallelism: int | None = None,
-) -> TrainValidationSplitModel:
+) -> TunedFareModel:
     """Choose regParam x elasticNetParam by validation RMSE; the winner is refitted on all of ``train``.
 
-    The grid is ordered with regParam varying slowest; ties go to the earlier point.
-    Grid points are fitted concurrently (all at once by default); the choice does
-    not depend on the parallelism.
+    Validation rows are drawn by a seeded hash of ``trip_id``, apart from the hashes of
+    samples and splits, so the choice is the same on any layout of the rows. The grid is
+    ordered with regParam varying slowest; ties go to the earlier point. Grid points are
+    fitted concurrently.
     """
-    pipeline = fare_pipeline(features, max_iter=max_iter)
-    lr = pipeline.getStages()[-1]
-    builder = ParamGridBuilder()
-    for name, values in grid.items():
-        builder = builder.addGrid(lr.getParam(name), list(values))
-    param_maps = builder.build()
-    tvs = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=param_maps,
-        evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
-        trainRatio=train_ratio,
-        seed=seed,
-        parallelism=parallelism or len(param_maps),
-    )
-    return tvs.fit(train)
+    drawn = uniform_from_key([TRIP_ID], seed, VALIDATION_STREAM)
+    fitting, validation = train.where(drawn < train_ratio), train.where(drawn >= train_ratio)
+    points = [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
+
+    def pipeline(point: dict[str, float]) -> Pipeline:
+        return fare_pipeline(features, point["regParam"], point["elasticNetParam"], max_iter)
 
+    def error(point: dict[str, float]) -> float:
+        scored = pipeline(point).fit(fitting).transform(validation)
+        return float(regression_metrics(scored).first()["rmse"])
 
-def tuning_report(spark: SparkSession, model: TrainValidationSplitModel) -> DataFrame:
+    with ThreadPoolExecutor(max_workers=len(points)) as pool:
+        errors = list(pool.map(error, points))
+    best = min(range(len(points)), key=lambda i: (errors[i], i))
+    return TunedFareModel(points, errors, pipeline(points[best]).fit(train))
+
+
+def tuning_report(spark: SparkSession, tuned: TunedFareModel) -> DataFrame:
     """One row per grid point: reg_param, elastic_net_param, validation_rmse, is_best."""
-    maps = model.getEstimatorParamMaps()
-    metrics = list(model.validationMetrics)
-    best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
-    rows = []
-    for i, (pm, rmse) in enumerate(zip(maps, metrics)):
-        values = {p.name: v for p, v in pm.items()}
-        rows.append((float(values["regParam"]), float(values["elasticNetParam"]), float(rmse), i == best))
+    rows = [
+        (float(point["regParam"]), float(point["elasticNetParam"]), rmse, i == tuned.best)
+        for i, (point, rmse) in enumerate(zip(tuned.grid, tuned.validation_rmse, strict=True))
+    ]
     return spark.createDataFrame(
         rows, "reg_param double, elastic_net_param double, validation_rmse double, is_best boolean"
     )
-
-
-def best_params(model: TrainValidationSplitModel) -> dict[str, float]:
-    lr = model.bestModel.stages[-1]
-    return {"regParam": float(lr.getRegParam()), "elasticNetParam": float(lr.getElasticNetParam())}
-
-

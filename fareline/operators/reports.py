@@ -263,3 +263,30 @@ __all__ = [
     "trips_by_hour",
     "weekend_bucket_summary",
 ]
+
+
+def zone_demand_by_hour(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per pickup zone and hour, and the share of each hour's busiest zone.
+
+    Trips without a known zone are left out. Trips are counted per zone and hour before
+    the lookup is joined, so a busy zone is one row like any other.
+    """
+    counted = clean.groupBy("PULocationID", "pickup_hour").agg(_trip_count())
+    named = counted.join(zones.select(F.col("LocationID").alias("PULocationID"), "Borough", "Zone"), "PULocationID")
+    hour = Window.partitionBy("pickup_hour")
+    share = F.max("trip_count").over(hour) / F.sum("trip_count").over(hour)
+    return named.select("PULocationID", "pickup_hour", "Borough", "Zone", "trip_count", share.alias("busiest_zone_share"))
+
+
+def late_delivery_summary(
+    events: DataFrame, first_batch: str = "2025-03-03 00:00:00Z", batch_minutes: int = 10, late_minutes: int = 15
+) -> DataFrame:
+    """Events and late events per delivery batch.
+
+    Batch 0 collects arrivals from ``first_batch`` on; an event counts as arrived when its
+    batch closes, and as late if that is more than ``late_minutes`` after it happened.
+    """
+    minute = 60_000_000
+    closed = F.unix_micros(F.lit(first_batch).cast("timestamp")) + (F.col("micro_batch_id").cast("long") + 1) * (batch_minutes * minute)
+    late = closed - F.unix_micros("event_timestamp") > late_minutes * minute
+    return events.groupBy("micro_batch_id").agg(F.count(F.lit(1)).alias("event_count"), F.count_if(late).alias("late_count"))

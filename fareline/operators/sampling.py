@@ -4,8 +4,7 @@ Row positions need a global order, which a DataFrame does not carry. The
 position index here is fully distributed: one range-partitioned sort, one
 reliable checkpoint (to the shared ``spark.checkpoint.dir``) that fixes
 partition membership, a per-partition count (one small row per partition)
-and a broadcast of the cumulative offsets, whose size is bounded by the
-number of partitions. No window runs without a partition key over the data,
+and a join with the cumulative offsets, one per partition. No window runs without a partition key over the data,
 and no rows pass through the driver.
 """
 
@@ -19,10 +18,6 @@ from pyspark.sql import functions as F
 from fareline.schema import TRIP_ID
 from fareline.session import shared_dir
 
-# Offsets are broadcast only while the partition count stays below this bound.
-MAX_BROADCAST_PARTITIONS = 1_000_000
-# Above this many rows a capped input is cut by position instead of a top-k.
-TOP_K_LIMIT = 1_000_000
 
 
 def sample_condition(fraction: float, seed: int = 42, key: Sequence[str] = (TRIP_ID,)) -> Column:
@@ -52,6 +47,7 @@ def sample_rows(
 # are independent of each other.
 SAMPLE_STREAM = "sample"
 SPLIT_STREAM = "split"
+VALIDATION_STREAM = "validation"
 
 
 def uniform_from_key(key: Sequence[str], seed: int, stream: str = SPLIT_STREAM) -> Column:
@@ -131,9 +127,6 @@ def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position"
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    n_parts = tagged.rdd.getNumPartitions()
-    if n_parts <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
     local = F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (
         tagged.join(offsets, "_part", "left")
@@ -158,14 +151,22 @@ def modulo_split(
 def cap_rows(df: DataFrame, max_rows: int | None, order_by: Sequence[str]) -> DataFrame:
     """The first ``max_rows`` rows in ``order_by`` order; ``None`` keeps every row.
 
-    Small caps run as a distributed top-k (each task keeps at most
-    ``max_rows`` rows); large caps filter on the distributed position index.
+    Rows far beyond the cap are filtered out by a quantile of the first order column
+    until few more than needed are left, so the final top-k never gathers ``max_rows``
+    rows from every task.
     """
     if max_rows is None:
         return df
-    if max_rows <= TOP_K_LIMIT:
-        return df.orderBy(*order_by).limit(max_rows)
-    return with_position(df, order_by, "_position").filter(F.col("_position") < max_rows).drop("_position")
+    first, left = F.col(order_by[0]), df
+    count = df.count()
+    while count > 4 * max_rows:
+        bound = left.agg(F.percentile_approx(first, F.lit(2 * max_rows / count), F.lit(10_000))).first()[0]
+        closer = left.where(first.isNull() | (first <= F.lit(bound)))
+        fewer = closer.count()
+        if not max_rows <= fewer < count:
+            break
+        left, count = closer, fewer
+    return left.orderBy(*order_by).limit(max_rows)
 
 
 __all__ = [

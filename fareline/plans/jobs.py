@@ -91,7 +91,7 @@ def run_processing(
     )
     sinks.write_metrics(profile_df, f"{out_dir}/raw_profile")
 
-    stored = spark.read.parquet(clean_path)
+    stored = spark.read.schema(clean.schema).parquet(clean_path)
     groups = reports.report_groups(stored).persist(StorageLevel.MEMORY_AND_DISK)
     bundle = reports.reports_from_groups(groups)
     paths = {"clean_trips": clean_path, "raw_profile": f"{out_dir}/raw_profile"}
@@ -130,11 +130,12 @@ BASELINE_SCHEMA = (
 )
 
 
-def _flagged_rows(clean: DataFrame, columns, fraction: float, seed: int) -> tuple[DataFrame, int, int]:
-    """Persist clean rows with the model-row flag; count clean and model rows in one pass."""
-    flagged = spread(prepare.flag_model_rows(clean, columns, fraction, seed)).persist(StorageLevel.MEMORY_AND_DISK)
+def _model_rows(clean: DataFrame, columns, fraction: float, seed: int) -> tuple[DataFrame, int, int]:
+    """Persist the rows that models use; count clean and model rows in one pass before."""
+    flagged = prepare.flag_model_rows(clean, columns, fraction, seed)
     counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_model")).alias("m")).first()
-    return flagged, counts["n"], counts["m"]
+    rows = spread(flagged.filter(F.col("_model")).drop("_model")).persist(StorageLevel.MEMORY_AND_DISK)
+    return rows, counts["n"], counts["m"]
 
 
 def run_baseline_models(
@@ -145,9 +146,8 @@ def run_baseline_models(
     matrix of the held-out predictions."""
     spark = clean.sparkSession
     columns = list(dict.fromkeys([*FARE_FEATURES, *BUCKET_FEATURES, FARE_TARGET, BUCKET_TARGET]))
-    flagged, input_rows, sample_count = _flagged_rows(clean, columns, fraction, seed)
+    rows, input_rows, sample_count = _model_rows(clean, columns, fraction, seed)
     try:
-        rows = flagged.filter(F.col("_model")).drop("_model")
         fare = prepare.model_frame(rows, FARE_FEATURES, FARE_TARGET)
         fare_train, fare_test = sampling.random_split(fare, (0.8, 0.2), seed)
         lr_model = regression.fit_fare_regression(fare_train)
@@ -164,7 +164,7 @@ def run_baseline_models(
         )
         confusion_rows = reports.confusion_matrix(predicted).collect()
     finally:
-        flagged.unpersist()
+        rows.unpersist()
     # Both tables have one row per class or class pair, so they are small and bounded.
     confusion = spark.createDataFrame(confusion_rows, "label double, prediction double, count bigint")
     distribution = spark.createDataFrame(distribution_rows, f"{BUCKET_TARGET} string, count bigint")
@@ -201,14 +201,14 @@ PIPELINE_SCHEMA = (
 def run_pipeline(clean: DataFrame, out_dir: str, fraction: float = 1.0, seed: int = 42) -> JobResult:
     """Assemble, scale and regress as one reusable fitted pipeline; held-out error."""
     spark = clean.sparkSession
-    flagged, input_rows, used = _flagged_rows(clean, [*FARE_FEATURES, FARE_TARGET], fraction, seed)
+    model_rows, input_rows, used = _model_rows(clean, [*FARE_FEATURES, FARE_TARGET], fraction, seed)
     try:
-        rows = prepare.fare_model_frame(flagged.filter(F.col("_model")).drop("_model"))
+        rows = prepare.fare_model_frame(model_rows)
         train, test = sampling.random_split(rows, (0.8, 0.2), seed)
         model = regression.fit_fare_pipeline(train)
         reg = metrics.regression_metrics(model.transform(test)).first()
     finally:
-        flagged.unpersist()
+        model_rows.unpersist()
     record = {
         "input_rows": input_rows,
         "sample_fraction": float(fraction),
@@ -236,21 +236,21 @@ def run_tuning(clean: DataFrame, out_dir: str, fraction: float = 1.0, seed: int
     spark = clean.sparkSession
     periods = reports.pickup_period_summary(clean)
     sinks.write_report_csv(periods, f"{out_dir}/pickup_period_summary")
-    flagged, input_rows, used = _flagged_rows(clean, [*FARE_FEATURES, FARE_TARGET], fraction, seed)
+    model_rows, input_rows, used = _model_rows(clean, [*FARE_FEATURES, FARE_TARGET], fraction, seed)
     try:
-        rows = prepare.fare_model_frame(flagged.filter(F.col("_model")).drop("_model"))
+        rows = prepare.fare_model_frame(model_rows)
         train, test = sampling.random_split(rows, (0.8, 0.2), seed)
         tuned = regression.tune_fare_pipeline(train, seed=seed)
         grid = regression.tuning_report(spark, tuned)
-        best = regression.best_params(tuned)
-        reg = metrics.regression_metrics(tuned.bestModel.transform(test)).first()
+        best = tuned.grid[tuned.best]
+        reg = metrics.regression_metrics(tuned.model.transform(test)).first()
     finally:
-        flagged.unpersist()
+        model_rows.unpersist()
     record = {
         "input_rows": input_rows,
         "rows_used": used,
-        "best_reg_param": best["regParam"],
-        "best_elastic_net_param": best["elasticNetParam"],
+        "best_reg_param": float(best["regParam"]),
+        "best_elastic_net_param": float(best["elasticNetParam"]),
         "rmse": reg["rmse"],
         "mae": reg["mae"],
         "r2": reg["r2"],
@@ -281,7 +281,7 @@ def run_tuning(clean: DataFrame, out_dir: str, fraction: float = 1.0, seed: int
         result,
         {"grid": grid, "pickup_period_summary": periods, "record": document},
         {"metrics": f"{out_dir}/metrics", "pickup_period_summary": f"{out_dir}/pickup_period_summary"},
-        model=tuned.bestModel,
+        model=tuned.model,
     )
 
 
@@ -295,12 +295,16 @@ def run_network(
     batch_size: int = 32,
     max_rows: int | None = None,
     rounds_per_epoch: int = 4,
-    min_shard_rows: int = 50_000,
+    shards: int = 4,
     learning_rate: float = 0.001,
     seed: int = 42,
 ) -> JobResult:
     """Neural fare regression: every fifth row in trip_id order is test; inputs and
-    label standardized with the statistics of the rows used; test error in dollars."""
+    label standardized with the statistics of the rows used; test error in dollars.
+
+    Every sync round trains ``shards`` models side by side and averages them. More shards
+    use more of a cluster and need more rows each; the result depends on their number,
+    not on the layout of the input."""
     spark = clean.sparkSession
     frame = sampling.cap_rows(prepare.fare_model_frame(clean), max_rows, [TRIP_ID])
     positioned = sampling.modulo_split(frame, [TRIP_ID], 5)
@@ -337,7 +341,7 @@ def run_network(
         batch_size=batch_size,
         learning_rate=learning_rate,
         rounds_per_epoch=rounds_per_epoch,
-        min_shard_rows=min_shard_rows,
+        shards=shards,
         seed=seed,
         state_dir=f"{out_dir}/optimizer_state",
     )

@@ -2,8 +2,9 @@
 
 Each function takes ``(spark, data_dir)``, reads the tables it needs from
 ``data_dir`` (``<data_dir>/<table>.parquet``, a file or a folder of files),
-and returns a DataFrame. Jobs that store output write under a fresh folder of
-the session's shared work folder (``spark.checkpoint.dir``).
+and returns a DataFrame. Jobs store their output in the session's shared work
+folder (``spark.checkpoint.dir``); table, report and export jobs replace what they
+stored for the same data folder before.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from fareline.models import classification, metrics, prepare, regression
 from fareline.operators import cleaning, quality, reports, sampling, sql
 from fareline.plans import jobs
 from fareline.schema import BUCKET_TARGET, FARE_FEATURES, TRIP_ID
-from fareline.session import run_dir, spread
+from fareline.session import output_dir, run_dir, spread
 from fareline.sources import sinks
 from fareline.sources.trips import read_clean, read_trips, trip_table_path
 
@@ -90,6 +91,17 @@ def pickup_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pickup_zone_summary(clean(spark, data_dir), zones)
 
 
+def zone_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup zone and hour, with the share of each hour's busiest zone."""
+    zones = spark.read.parquet(trip_table_path(data_dir, "taxi_zones"))
+    return reports.zone_demand_by_hour(clean(spark, data_dir), zones)
+
+
+def late_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch, the events that arrived more than 15 minutes after they happened."""
+    return reports.late_delivery_summary(spark.read.parquet(trip_table_path(data_dir, "trip_events")))
+
+
 # -- profiles -----------------------------------------------------------------
 
 
@@ -331,12 +343,12 @@ def fare_grid_search(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 def process_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, clean, store by month and report raw trips; returns retention figures."""
-    return jobs.run_processing(raw_trips(spark, data_dir), run_dir(spark, "process_trips")).result
+    return jobs.run_processing(raw_trips(spark, data_dir), output_dir(spark, "process_trips", data_dir)).result
 
 
 def materialize_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table (Monday = 0 weekdays) and count raw and kept rows per file."""
-    out = run_dir(spark, "materialize_clean_trips")
+    out = output_dir(spark, "materialize_clean_trips", data_dir)
     return jobs.materialize_clean(raw_trips(spark, data_dir), f"{out}/clean_trips")
 
 
@@ -389,7 +401,7 @@ def read_raw_trips(spark: SparkSession, data_dir: str, pattern: str = "*.parquet
 
 def write_clean_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store clean trips by pickup month; rows per stored month, read back."""
-    path = f"{run_dir(spark, 'write_clean_by_month')}/clean_trips"
+    path = f"{output_dir(spark, 'write_clean_by_month', data_dir)}/clean_trips"
     sinks.write_partitioned(clean(spark, data_dir), path, "pickup_month")
     stored = read_clean(spark, path, ["pickup_month"])
     return stored.groupBy("pickup_month").agg(F.count(F.lit(1)).alias("row_count")).orderBy("pickup_month")
@@ -405,24 +417,24 @@ def read_clean_trips(spark: SparkSession, data_dir: str, columns: list[str] | No
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report stored as one headed CSV file and read back."""
     report = trips_by_hour(spark, data_dir)
-    path = f"{run_dir(spark, 'write_report_csv')}/trips_by_hour"
+    path = f"{output_dir(spark, 'write_report_csv', data_dir)}/trips_by_hour"
     sinks.write_report_csv(report, path)
     return sinks.read_csv(spark, path, report.schema)
 
 
 def trips_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trip files converted to headed CSV, one folder per file stem; rows written per stem."""
-    return sinks.parquet_to_csv(raw_trips(spark, data_dir), f"{run_dir(spark, 'trips_to_csv')}/csv")
+    return sinks.parquet_to_csv(raw_trips(spark, data_dir), f"{output_dir(spark, 'trips_to_csv', data_dir)}/csv")
 
 
 def trip_file_preview(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """Schema with row and null counts of the raw table; the first ``n`` rows by
     trip_id are exported as a headed CSV file."""
     raw = raw_trips(spark, data_dir)
-    sinks.export_preview(raw, f"{run_dir(spark, 'trip_file_preview')}/preview", n, (TRIP_ID,))
+    sinks.export_preview(raw, f"{output_dir(spark, 'trip_file_preview', data_dir)}/preview", n, (TRIP_ID,))
     return quality.column_profile(raw)
 
 
-def sql_over_trips(spark: SparkSession, data_dir: str, query: str = sql.REVENUE_BY_MONTH_SQL) -> DataFrame:
+def sql_over_trips(spark: SparkSession, data_dir: str, query: str = sql.TIPS_BY_WEEKDAY_SQL) -> DataFrame:
     """A SQL statement over clean trips exposed as the view ``taxi_trips``."""
     return sql.sql_over_trips(clean(spark, data_dir), query)

@@ -4,8 +4,9 @@ Each statement lives in ``sql/<name>.sql`` and reads the raw tables as views
 named after them (``yellow_trips``, ``trip_events``). Shared relations
 (projected, enriched, clean and model rows) are defined once in their own
 files and prepended as common table expressions, so every statement is a
-self-contained query. Rounding half away from zero to 2 places (after first
-rounding to 6) is written ``round(CAST(round(x, 6) AS DECIMAL(38, 6)), 2)``.
+self-contained query. Rounding half away from zero to 2 places, with values within
+1e-6 of a half taken as the half, is written
+``round(CAST(x + 1e-6 * sign(x) AS DECIMAL(38, 9)), 2)``.
 """
 
 from __future__ import annotations

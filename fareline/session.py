@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,8 +34,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/fareline/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the shared folder for a job's output over ``source``: the same on
+    every run, so that a run replaces what the one before stored."""
+    digest = hashlib.sha256(source.encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/fareline/{name}-{digest}"
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -75,9 +79,3 @@ def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "32",
     }
-
-
-def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
-    """Set runtime SQL settings on the session (for example :func:`scale_settings`)."""
-    for key, value in settings.items():
-        spark.conf.set(key, value)

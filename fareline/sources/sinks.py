@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.sources.trips import input_file_names
+from fareline.operators.sampling import cap_rows
+from fareline.sources.trips import file_name_column, input_file_names
 
 # Timestamps in CSV keep all six fractional digits (Spark's default keeps three).
 CSV_TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -49,10 +50,9 @@ def write_report_csv(df: DataFrame, path: str) -> None:
 def export_preview(df: DataFrame, path: str, n: int = 1000, order_by: tuple[str, ...] = ("trip_id",)) -> None:
     """Write the first ``n`` rows in ``order_by`` order, all columns, as one headed CSV file.
 
-    The rows are chosen by a distributed top-k (each task keeps at most ``n``), so
-    the preview costs one scan however large the table is.
+    The rows are chosen by :func:`~fareline.operators.sampling.cap_rows`.
     """
-    write_report_csv(df.orderBy(*order_by).limit(n), path)
+    write_report_csv(cap_rows(df, n, order_by), path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -62,7 +62,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def file_stem_column() -> F.Column:
     """Input file name without its last extension."""
-    return F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
+    return F.regexp_replace(file_name_column(), r"\.[^.]*$", "")
 
 
 def parquet_to_csv(raw: DataFrame, dst: str, stem_column: str = "file_stem") -> DataFrame:

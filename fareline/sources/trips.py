@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fareline.schema import CLEAN_COLUMNS
+from fareline.operators.cleaning import clean_trips
+from fareline.schema import CLEAN_COLUMNS, RAW_TRIP_SCHEMA
 
 DEFAULT_PATTERN = "*.parquet"
 
@@ -35,9 +38,14 @@ def read_trips(
         raise
 
 
+def file_name_column() -> Column:
+    """Base name of each row's input file as it is on storage; Spark gives it percent-encoded."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+
+
 def input_file_names(df: DataFrame) -> list[str]:
     """Base names of the files behind ``df``, from the planner's file index (no data is read)."""
-    return sorted({p.rstrip("/").rsplit("/", 1)[-1] for p in df.inputFiles()})
+    return sorted({unquote(p.rstrip("/").rsplit("/", 1)[-1]) for p in df.inputFiles()})
 
 
 def trip_table_path(data_dir: str, table: str = "yellow_trips") -> str:
@@ -45,21 +53,28 @@ def trip_table_path(data_dir: str, table: str = "yellow_trips") -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def clean_schema(spark: SparkSession) -> T.StructType:
+    """Names and types of the clean trip table."""
+    return clean_trips(spark.createDataFrame([], RAW_TRIP_SCHEMA)).schema
+
+
 def read_clean(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a stored clean trip table, all or chosen columns, in clean column order.
 
     A month-partitioned table puts ``pickup_month`` last on reading; the column
     order is restored here and the partition value keeps type int. Filters on
-    ``pickup_month`` prune whole partition folders. A missing path raises
-    ``FileNotFoundError``.
+    ``pickup_month`` prune whole partition folders. A table stored without rows is empty;
+    a missing path raises ``FileNotFoundError``.
     """
     try:
         df = spark.read.parquet(path)
     except AnalysisException as exc:
         cond = exc.getCondition() or ""
-        if cond in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if cond == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"no clean trip table at {path}") from exc
-        raise
+        if cond != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        df = spark.createDataFrame([], clean_schema(spark))
     wanted = list(columns) if columns else [c for c in CLEAN_COLUMNS if c in df.columns]
     order = [c for c in CLEAN_COLUMNS if c in wanted] + [c for c in wanted if c not in CLEAN_COLUMNS]
     if "pickup_month" in order:

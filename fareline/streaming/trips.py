@@ -30,6 +30,10 @@ from fareline.functions.features import estimated_duration, estimated_fare, pick
 from fareline.schema import TRIP_EVENT_SCHEMA
 
 
+# Files count as new whatever their age: a delivery may land long after it was written.
+MAX_FILE_AGE = "36500d"
+
+
 def read_trip_stream(
     spark: SparkSession,
     path: str,
@@ -42,6 +46,7 @@ def read_trip_stream(
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .parquet(path)

@@ -34,7 +34,6 @@ def test_distance_bucket_bounds(spark, miles, bucket):
 )
 def test_pickup_period_bounds(spark, hour, period):
     assert one(spark, fx.pickup_period("h"), "h int", hour) == period
-    assert one(spark, fx.pickup_period_udf("h"), "h int", hour) == period
 
 
 def test_weekday_bases_and_weekend(spark):
@@ -83,7 +82,7 @@ def test_nan_propagates_through_ratios(spark):
 
 @pytest.mark.parametrize(
     "value,rounded",
-    [(1.005, 1.01), (7.475, 7.48), (7.4749999, 7.48), (-7.475, -7.48), (2.674, 2.67), (1.0049, 1.0)],
+    [(1.005, 1.01), (7.475, 7.48), (7.4749999, 7.48), (7.4749992, 7.48), (-7.4749992, -7.48), (7.474998, 7.47), (-7.475, -7.48), (2.674, 2.67), (1.0049, 1.0)],
 )
 def test_round_half_up_treats_near_halves_as_halves(spark, value, rounded):
     assert one(spark, fx.round_half_up("x"), "x double", value) == rounded

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import features as fx
 from fareline.models import metrics, prepare, regression
+from fareline.operators import sampling
 from fareline.plans import queries
 from fareline.schema import FARE_FEATURES
 
@@ -144,3 +145,13 @@ def test_sampled_baseline_models_laws(spark, sf01):
     for m in (row.accuracy, row.f1, row.weighted_precision, row.weighted_recall):
         assert 0 <= m <= 1
     assert row.weighted_recall == pytest.approx(row.accuracy)
+
+
+def test_tuned_model_is_the_best_of_the_grid_on_any_layout(spark, sf001):
+    grid = queries.fare_grid_search(spark, sf001).collect()
+    best = next(r for r in grid if r.is_best)
+    tuned = queries.tuned_fare_regression(spark, sf001).first()
+    assert (tuned.best_reg_param, tuned.best_elastic_net_param) == (best.reg_param, best.elastic_net_param)
+    train, _ = sampling.random_split(queries.fare_model_frame(spark, sf001).repartition(7, "trip_distance"), (0.8, 0.2), 42)
+    again = regression.tune_fare_pipeline(train)
+    assert again.validation_rmse == pytest.approx([r.validation_rmse for r in grid], rel=1e-6)

@@ -62,7 +62,7 @@ def test_network_learns_and_beats_the_mean(spark, sf01, scratch):
 
 def test_many_shards_average_to_a_working_model(spark, sf01, scratch):
     clean = queries.clean_trips(spark, sf01)
-    out = jobs.run_network(clean, scratch, epochs=1, batch_size=16, min_shard_rows=1_000, rounds_per_epoch=8)
+    out = jobs.run_network(clean, scratch, epochs=1, batch_size=16, shards=4, rounds_per_epoch=8)
     res = out.result.first()
     sd = out.outputs["predictions"].agg(F.stddev_pop("label")).first()[0]
     assert res.rmse < sd
@@ -73,7 +73,6 @@ import sys
 sys.path.insert(0, {repo!r})
 import numpy as np
 from pyspark.sql import SparkSession
-from fareline.functions import features as fx
 from fareline.models import network
 spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
 model = network.NetworkModel(params=network.init_params(1), feature_cols=tuple(f"x{{i}}" for i in range(9)))
@@ -81,8 +80,6 @@ df = spark.createDataFrame([tuple(float(i + j) for j in range(9)) for i in range
 out = network.predict_network(model, df, 10.0, 2.0).collect()
 expected = network.forward(model.params, np.array([[float(i + j) for j in range(9)] for i in range(20)])) * 2.0 + 10.0
 assert np.allclose([r.prediction for r in out], expected)
-labels = spark.createDataFrame([(5,), (None,)], "h int").select(fx.pickup_period_udf("h").alias("p")).collect()
-assert [r.p for r in labels] == ["morning", "unknown"]
 print("workers-ok")
 """
 
@@ -117,7 +114,7 @@ def test_training_resumes_from_stored_state(spark, scratch):
     )
     network.write_training_rows(rows, f"{scratch}/rows", 3, 600)
     cols = [f"z{j}" for j in range(9)]
-    common = dict(batch_size=16, rounds_per_epoch=3, min_shard_rows=10_000)
+    common = dict(batch_size=16, rounds_per_epoch=3, shards=4)
     whole = network.fit_network(spark, f"{scratch}/rows", cols, "zy", 600, epochs=2, **common)
     network.fit_network(spark, f"{scratch}/rows", cols, "zy", 600, epochs=1, state_dir=f"{scratch}/state", **common)
     resumed = network.fit_network(spark, f"{scratch}/rows", cols, "zy", 600, epochs=2, state_dir=f"{scratch}/state", **common)

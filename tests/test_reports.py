@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from oracle import assert_matches, spark_rows
+from pyspark.sql import functions as F
 
 from fareline.operators import reports
 from fareline.plans import inspect, queries
@@ -59,7 +60,7 @@ def test_reports_stay_in_the_jvm(spark, sf01):
 
 
 def test_sql_over_trips_runs_caller_statement(spark, sf01):
-    assert_matches(queries.sql_over_trips(spark, sf01), sf01, "monthly_revenue", ordered=True)
+    assert_matches(queries.sql_over_trips(spark, sf01), sf01, "tips_by_weekday", ordered=True)
     hours = queries.sql_over_trips(spark, sf01, "SELECT count(DISTINCT pickup_hour) AS n FROM taxi_trips").first().n
     assert hours == 24
 
@@ -95,3 +96,16 @@ def test_reports_combine_in_each_task_before_the_shuffle(spark, sf01, name):
     below = "\n".join(lines[exchange:])
     assert "HashAggregate" in below and "partial_" in below
     assert "FileScan parquet" in below
+
+
+def test_zone_demand_by_hour(spark):
+    trips = spark.createDataFrame([(1, 8), (1, 8), (1, 8), (2, 8), (2, 9), (None, 9), (99, 9)], "PULocationID int, pickup_hour int")
+    zones = spark.createDataFrame([(1, "A", "x "), (2, "B", "x ")], "LocationID int, Borough string, Zone string")
+    found = {tuple(r) for r in reports.zone_demand_by_hour(trips, zones).collect()}
+    assert found == {(1, 8, "A", "x ", 3, 0.75), (2, 8, "B", "x ", 1, 0.75), (2, 9, "B", "x ", 1, 1.0)}
+
+
+def test_late_delivery_summary(spark):
+    rows = [(0, "2025-03-02 23:55:00Z"), (0, "2025-03-02 23:54:59.999999Z"), (2, "2025-03-03 00:29:00Z")]
+    events = spark.createDataFrame(rows, "micro_batch_id int, t string").withColumn("event_timestamp", F.col("t").cast("timestamp"))
+    assert {tuple(r) for r in reports.late_delivery_summary(events).collect()} == {(0, 2, 1), (2, 1, 0)}

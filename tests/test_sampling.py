@@ -58,10 +58,16 @@ def test_cap_rows_takes_first_rows_in_order(spark):
     assert sampling.cap_rows(base, 5000, ["trip_id"]).count() == 1000
 
 
-def test_large_cap_uses_positions(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 5)
-    base = spark.range(0, 100).select((99 - F.col("id")).alias("trip_id")).repartition(3)
-    assert sorted(r.trip_id for r in sampling.cap_rows(base, 20, ["trip_id"]).collect()) == list(range(20))
+def test_cap_filters_by_key_before_the_top_k(spark):
+    base = spark.range(0, 5000).select((4999 - F.col("id")).alias("trip_id")).repartition(3)
+    capped = sampling.cap_rows(base, 20, ["trip_id"])
+    assert [r.trip_id for r in capped.collect()] == list(range(20))
+    assert "<=" in capped._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cap_keeps_rows_of_equal_and_null_keys(spark):
+    base = spark.createDataFrame([(None,), *[(1,)] * 50, (2,)], "trip_id long")
+    assert [r.trip_id for r in sampling.cap_rows(base, 3, ["trip_id"]).collect()] == [None, 1, 1]
 
 
 def test_sampled_hourly_demand_within_error(spark, sf01):

@@ -6,13 +6,15 @@ import datetime as dt
 import glob
 import math
 import os
+import shutil
 
 import pytest
 from oracle import assert_matches, spark_rows
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.plans import queries
+from fareline.operators import quality
+from fareline.plans import jobs, queries
 from fareline.schema import CLEAN_COLUMNS, RAW_TRIP_SCHEMA
 from fareline.sources import sinks
 from fareline.sources.trips import read_clean, read_trips, trip_table_path
@@ -31,12 +33,29 @@ def test_pattern_selects_files(spark, sf001):
 
 
 def test_conflicting_column_types_fail(spark, scratch):
-    spark.createDataFrame([(1, 2)], "trip_id bigint, passenger_count int").write.parquet(f"{scratch}/t/a")
-    spark.createDataFrame([(2, "x")], "trip_id bigint, passenger_count string").write.parquet(f"{scratch}/t/b")
-    with pytest.raises(Exception):
+    spark.createDataFrame([(1, 2)], "trip_id bigint, passenger_count int").write.parquet(f"{scratch}/t")
+    spark.createDataFrame([(2, "x")], "trip_id bigint, passenger_count string").write.mode("append").parquet(f"{scratch}/t")
+    with pytest.raises(Exception, match="(?i)merge"):
         read_trips(spark, f"{scratch}/t").collect()
 
 
+def test_file_names_come_back_as_stored(spark, sf001, scratch):
+    names = ["trips 2025-01.parquet", "50%.parquet", "a+b.parquet"]
+    os.makedirs(f"{scratch}/in")
+    for name in names:
+        shutil.copy(trip_table_path(sf001), f"{scratch}/in/{name}")
+    found = quality.retention_by_file(read_trips(spark, f"{scratch}/in")).collect()
+    assert sorted(r.file_name for r in found) == sorted(names) and all(r.raw_rows == 3000 for r in found)
+
+
+def test_table_without_kept_rows(spark, sf001, scratch):
+    none = read_trips(spark, trip_table_path(sf001)).where("false")
+    result = jobs.run_processing(none, f"{scratch}/out").result.first()
+    assert result.raw_rows == 0 and result.clean_rows == 0 and result.retention_rate is None
+    stored = read_clean(spark, f"{scratch}/out/clean_trips")
+    assert stored.count() == 0 and tuple(stored.columns) == CLEAN_COLUMNS
+
+
 def test_read_raw_trips_matches_sql(spark, sf01):
     assert_matches(queries.read_raw_trips(spark, sf01), sf01, "raw_trips")
 
