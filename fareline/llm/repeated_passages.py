@@ -17,7 +17,7 @@ from fareline.llm import textbytes as tb
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GRAM = 48
-CELL = 32
+CELL = 64
 
 
 def window_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -91,7 +91,7 @@ def _anchor_rows(length: int):
 
 
 def _cells(batch, data, offsets, length: int) -> tuple[np.ndarray, ...]:
-    """Window starts near the listed anchors, in cells of 32 by their distance to the anchor.
+    """Window starts near the listed anchors, in cells of 64 by their distance to the anchor.
 
     Gives text, first and last window start, and distance class of each cell.
     """
@@ -161,7 +161,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Equal texts are found by their digest and one of each goes on. Every window has an
     anchor that depends on its content alone, so repeated windows meet at equal anchors.
-    Around anchors found more than once, windows are compared 32 at a time: if all bytes
+    Around anchors found more than once, windows are compared 64 at a time: if all bytes
     that they cover occur twice, all are repeated; if not even the bytes that they share
     do, none is; the cells in between are compared window by window.
 
@@ -171,13 +171,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     digests = docs.mapInArrow(_each_chunk(_digests, ["doc_id", "n_bytes", "sha"]), "doc_id long, n_bytes long, sha string").checkpoint()
     classes = digests.where(F.col("n_bytes") >= length).groupBy("sha").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).checkpoint()
-    texts = docs.join(classes.select("doc_id"), "doc_id", "left_semi")
 
-    anchors = texts.mapInArrow(_each_chunk(_anchor_rows(length), ["doc_id", "anchor", "gram"]), "doc_id long, anchor long, gram long").checkpoint()
+    anchors = docs.mapInArrow(_each_chunk(_anchor_rows(length), ["doc_id", "anchor", "gram"]), "doc_id long, anchor long, gram long")
+    anchors = anchors.join(classes.select("doc_id"), "doc_id", "left_semi").checkpoint()
     shared = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     shared = anchors.join(shared, "gram").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     cell_schema = "doc_id long, start long, stop long, core long, hull long"
-    cells = texts.join(shared, "doc_id").mapInArrow(_each_chunk(_cell_rows(length), ["doc_id", "start", "stop", "core", "hull"]), cell_schema).checkpoint()
+    cells = docs.join(shared, "doc_id").mapInArrow(_each_chunk(_cell_rows(length), ["doc_id", "start", "stop", "core", "hull"]), cell_schema).checkpoint()
 
     one = F.min(F.struct("doc_id", "start", "stop")).alias("one")
     hulls = cells.groupBy("core", "hull").agg(F.count("*").alias("n"), one).checkpoint()
@@ -186,12 +186,12 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     unclear = hulls.join(unclear.select("core"), "core", "left_semi").select("one.*")
     listed = [F.collect_list(F.struct("start", "stop")).alias("spans")]
     spans = lambda df: df.groupBy("doc_id").agg(*listed).select("doc_id", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
-    windows = texts.join(spans(unclear), "doc_id").mapInArrow(_each_chunk(_window_rows(length), ["doc_id", "start", "hash"]), "doc_id long, start long, hash long").checkpoint()
+    windows = docs.join(spans(unclear), "doc_id").mapInArrow(_each_chunk(_window_rows(length), ["doc_id", "start", "hash"]), "doc_id long, start long, hash long").checkpoint()
     again = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     single = windows.join(again, "hash", "left_semi").select("doc_id", "start", F.col("start").alias("stop"))
 
     cut_schema = "doc_id long, n_removed long, n_spans long, kept binary"
-    cut = texts.join(spans(solid.union(single)), "doc_id").mapInArrow(_each_chunk(_cut_rows(length), ["doc_id", "n_removed", "n_spans", "kept"]), cut_schema)
+    cut = docs.join(spans(solid.union(single)), "doc_id").mapInArrow(_each_chunk(_cut_rows(length), ["doc_id", "n_removed", "n_spans", "kept"]), cut_schema)
     whole = F.col("copies") > 1
     found = digests.join(classes.select("sha", "copies"), "sha", "left").join(cut, "doc_id", "left")
     return found.select(
