@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -18,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BANDS = 40
 BAND_ROWS = 6
+#: 64-bit words of a document's long sketch, of which each coordinate keeps one bit.
+SKETCH_WORDS = 32
 
 
 def text_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,18 +76,26 @@ def sketches(hashes: np.ndarray, owner: np.ndarray, texts: int, size: int) -> np
     return table
 
 
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
+    """The distinct shingle hashes of each text."""
+    hashes, owner = text_shingles(data, offsets, width)
+    cuts = np.searchsorted(owner, np.arange(len(offsets)))
+    return [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
+def set_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    return sketches(np.concatenate(sets), owner, len(sets), size)
+
+
 def _fingerprint_batches(width: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in tb.chunks(batch.column("text")):
                 texts = len(offsets) - 1
-                hashes, owner = text_shingles(data, offsets, width)
-                cuts = np.searchsorted(owner, np.arange(texts + 1))
-                sets = [np.unique(hashes[cuts[i] : cuts[i + 1]]) for i in range(texts)]
+                sets = shingle_sets(data, offsets, width)
                 sizes = np.array([len(s) for s in sets], dtype=np.int64)
-                owner = np.repeat(np.arange(texts), sizes)
-                hashes = np.concatenate(sets)
-                table = sketches(hashes, owner, texts, bands * rows)
+                table = set_sketches(sets, bands * rows)
                 keys = np.zeros((texts, bands), dtype=np.uint64) + np.arange(bands, dtype=np.uint64)
                 for r in range(rows):
                     keys = tb.mix(keys * tb.BASE + table[:, r::rows])
@@ -107,6 +118,33 @@ def _fingerprint_batches(width: int, bands: int, rows: int):
     return run
 
 
+def _long_sketch_batches(width: int):
+    """One bit of each coordinate of a long sketch, as ``SKETCH_WORDS`` columns of 64 bits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in tb.chunks(batch.column("text")):
+                table = set_sketches(shingle_sets(data, offsets, width), 64 * SKETCH_WORDS)
+                words = np.packbits((table & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                ids = batch.column("doc_id").slice(first, len(offsets) - 1).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [ids, *(pa.array(words[:, k]) for k in range(SKETCH_WORDS))], ["node", *(f"s{k}" for k in range(SKETCH_WORDS))]
+                )
+
+    return run
+
+
+def most_unequal_bits(percent: int) -> int:
+    """In how many bits the long sketches of two linked documents differ at most.
+
+    Coordinates agree as often as the sets overlap, and the bits of unequal ones half the
+    time. The bound lies five standard deviations beyond the mean at the threshold, which
+    fewer than one link in a million exceeds.
+    """
+    bits, unequal = 64 * SKETCH_WORDS, (1 - percent / 100) / 2
+    return math.ceil(bits * unequal + 5 * math.sqrt(bits * unequal * (1 - unequal)))
+
+
 def _confirm_batches(width: int, percent: int):
     """Keep the pairs whose full shingle sets overlap enough."""
 
@@ -144,10 +182,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
 
     Documents of equal sets are one class. Class representatives that share a band of
     their sketches are candidates: each is compared with the smallest one of the band,
-    which joins a large group by few comparisons; then all candidates of one band that
-    are still in different groups are compared with each other. Every link is confirmed
-    on the full sets. With the default 40 bands of 6 coordinates a pair at the threshold
-    shares a band with probability over 0.99999.
+    which joins a large group by few comparisons. Then the candidates of one band that are
+    still in different groups are compared with each other by sketches of 2,048 bits, and
+    those near enough go on. Every link is confirmed on the full sets. With the default 40
+    bands of 6 coordinates a pair at the threshold shares a band with probability over
+    0.99999.
 
     Returns ``doc_id``, ``n_shingles`` (set size), ``component_id`` (smallest document
     reachable over links) and ``kept`` (whether the document is that one).
@@ -175,11 +214,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
         "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    open_rows = placed.join(mixed.select("band"), "band", "left_semi")
+    open_rows = placed.join(mixed.select("band"), "band", "left_semi").checkpoint()
+    long_sketches = docs.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        _long_sketch_batches(width), ", ".join(["node long", *(f"s{k} long" for k in range(SKETCH_WORDS))])
+    )
+    open_rows = open_rows.join(long_sketches, F.col("node") == F.col("doc_id")).drop("node")
     x, y = open_rows.alias("x"), open_rows.alias("y")
+    unequal = " + ".join(f"bit_count(x.s{k} ^ y.s{k})" for k in range(SKETCH_WORDS))
     rest = (
         x.join(y, F.expr("x.band = y.band and x.doc_id > y.doc_id and x.component <> y.component"))
         .where(f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
+        .where(f"{unequal} <= {most_unequal_bits(percent)}")
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
