@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator
 
@@ -19,8 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BANDS = 40
 BAND_ROWS = 6
-#: 64-bit words of a document's long sketch, of which each coordinate keeps one bit.
-SKETCH_WORDS = 32
+#: 64-bit words of a document's parity map.
+PARITY_WORDS = 32
 
 
 def text_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,9 +82,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
     return [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
-def set_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    return sketches(np.concatenate(sets), owner, len(sets), size)
+def parity_maps(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """A map of 2,048 bits for each text, in which every shingle flips one bit.
+
+    Shingles that two texts share flip the same bits in both, so their maps differ in no
+    more bits than there are shingles that only one of them has.
+    """
+    maps = np.zeros(texts * PARITY_WORDS, dtype=np.uint64)
+    place = owner * PARITY_WORDS + (hashes % np.uint64(PARITY_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(maps, place, np.uint64(1) << (hashes >> np.uint64(58)))
+    return maps
 
 
 def _fingerprint_batches(width: int, bands: int, rows: int):
@@ -95,7 +101,9 @@ def _fingerprint_batches(width: int, bands: int, rows: int):
                 texts = len(offsets) - 1
                 sets = shingle_sets(data, offsets, width)
                 sizes = np.array([len(s) for s in sets], dtype=np.int64)
-                table = set_sketches(sets, bands * rows)
+                owner = np.repeat(np.arange(texts), sizes)
+                hashes = np.concatenate(sets)
+                table = sketches(hashes, owner, texts, bands * rows)
                 keys = np.zeros((texts, bands), dtype=np.uint64) + np.arange(bands, dtype=np.uint64)
                 for r in range(rows):
                     keys = tb.mix(keys * tb.BASE + table[:, r::rows])
@@ -104,6 +112,9 @@ def _fingerprint_batches(width: int, bands: int, rows: int):
                 band_lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(texts + 1, dtype=np.int32) * bands), pa.array(keys.ravel().view(np.int64))
                 )
+                parity = pa.ListArray.from_arrays(
+                    pa.array(np.arange(texts + 1, dtype=np.int32) * PARITY_WORDS), pa.array(parity_maps(hashes, owner, texts).view(np.int64))
+                )
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(first, texts).cast(pa.int64()),
@@ -111,40 +122,14 @@ def _fingerprint_batches(width: int, bands: int, rows: int):
                         pa.array(one.view(np.int64)),
                         pa.array(two.view(np.int64)),
                         band_lists,
+                        parity,
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
-                )
-
-    return run
-
-
-def _long_sketch_batches(width: int):
-    """One bit of each coordinate of a long sketch, as ``SKETCH_WORDS`` columns of 64 bits."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in tb.chunks(batch.column("text")):
-                table = set_sketches(shingle_sets(data, offsets, width), 64 * SKETCH_WORDS)
-                words = np.packbits((table & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
-                ids = batch.column("doc_id").slice(first, len(offsets) - 1).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *(pa.array(words[:, k]) for k in range(SKETCH_WORDS))], ["node", *(f"s{k}" for k in range(SKETCH_WORDS))]
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "parity"],
                 )
 
     return run
 
 
-def most_unequal_bits(percent: int) -> int:
-    """In how many bits the long sketches of two linked documents differ at most.
-
-    Coordinates agree as often as the sets overlap, and the bits of unequal ones half the
-    time. The bound lies five standard deviations beyond the mean at the threshold, which
-    fewer than one link in a million exceeds.
-    """
-    bits, unequal = 64 * SKETCH_WORDS, (1 - percent / 100) / 2
-    return math.ceil(bits * unequal + 5 * math.sqrt(bits * unequal * (1 - unequal)))
-
-
 def _confirm_batches(width: int, percent: int):
     """Keep the pairs whose full shingle sets overlap enough."""
 
@@ -173,6 +158,15 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     return pairs.join(left, "a").join(right, "b").mapInArrow(_confirm_batches(width, percent), "a long, b long")
 
 
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Links of the same groups, fewer of them: each document and its partners to the smallest partner.
+
+    For links (a, b) to the smallest document ``b`` of a band, so no list is longer than there are bands.
+    """
+    partners = links.groupBy("a").agg(F.collect_set("b").alias("partners"))
+    return partners.select(F.explode(F.array_append("partners", F.col("a"))).alias("a"), F.array_min("partners").alias("b")).where("a <> b").distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """Group documents whose ``width``-word shingle sets have a Jaccard similarity of ``percent`` % or more.
 
@@ -183,10 +177,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     Documents of equal sets are one class. Class representatives that share a band of
     their sketches are candidates: each is compared with the smallest one of the band,
     which joins a large group by few comparisons. Then the candidates of one band that are
-    still in different groups are compared with each other by sketches of 2,048 bits, and
-    those near enough go on. Every link is confirmed on the full sets. With the default 40
-    bands of 6 coordinates a pair at the threshold shares a band with probability over
-    0.99999.
+    still in different groups are compared with each other, first by maps of 2,048 bits
+    whose distance rules out most pairs below the threshold and never a link. Every link
+    is confirmed on the full sets. With the default 40 bands of 6 coordinates a pair at
+    the threshold shares a band with probability over 0.99999.
 
     Returns ``doc_id``, ``n_shingles`` (set size), ``component_id`` (smallest document
     reachable over links) and ``kept`` (whether the document is that one).
@@ -194,7 +188,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     docs = docs.select("doc_id", "text")
     prints = docs.mapInArrow(
         _fingerprint_batches(width, bands, band_rows),
-        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>",
+        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, parity array<long>",
     ).checkpoint()
     classes = (
         prints.where("n_shingles > 0")
@@ -207,24 +201,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     shared = rows.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     rows = rows.join(shared.select("band", "b"), "band").checkpoint()
     stars = rows.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
-    links = _confirmed(stars, docs, width, percent).checkpoint()
-    groups = connected_components(links).checkpoint()
+    links = _confirmed(stars, docs, width, percent)
+    groups = connected_components(_to_smallest(links)).checkpoint()
 
     placed = rows.join(groups, F.col("node") == F.col("doc_id"), "left").select(
         "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    open_rows = placed.join(mixed.select("band"), "band", "left_semi").checkpoint()
-    long_sketches = docs.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _long_sketch_batches(width), ", ".join(["node long", *(f"s{k} long" for k in range(SKETCH_WORDS))])
-    )
-    open_rows = open_rows.join(long_sketches, F.col("node") == F.col("doc_id")).drop("node")
+    open_rows = placed.join(mixed.select("band"), "band", "left_semi")
+    # One column a word keeps the code that compares a pair small enough to be compiled.
+    parity = prints.select("doc_id", *(F.col("parity")[k].alias(f"p{k}") for k in range(PARITY_WORDS)))
+    open_rows = open_rows.join(parity, "doc_id")
     x, y = open_rows.alias("x"), open_rows.alias("y")
-    unequal = " + ".join(f"bit_count(x.s{k} ^ y.s{k})" for k in range(SKETCH_WORDS))
+    unequal = " + ".join(f"bit_count(x.p{k} ^ y.p{k})" for k in range(PARITY_WORDS))
     rest = (
         x.join(y, F.expr("x.band = y.band and x.doc_id > y.doc_id and x.component <> y.component"))
         .where(f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
-        .where(f"{unequal} <= {most_unequal_bits(percent)}")
+        .where(f"{100 + percent} * ({unequal}) <= {100 - percent} * (x.n_shingles + y.n_shingles)")
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
@@ -236,7 +229,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
         classes.join(joined, F.col("node") == F.col("doc_id"), "left")
         .select("set_a", "set_b", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
-    found = prints.drop("bands").join(by_set, ["set_a", "set_b", "n_shingles"], "left")
+    found = prints.drop("bands", "parity").join(by_set, ["set_a", "set_b", "n_shingles"], "left")
     return found.select(
         "doc_id",
         "n_shingles",
