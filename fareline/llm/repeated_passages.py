@@ -192,6 +192,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     cut_schema = "doc_id long, n_removed long, n_spans long, kept binary"
     cut = docs.join(spans(solid.union(single)), "doc_id").mapInArrow(_each_chunk(_cut_rows(length), ["doc_id", "n_removed", "n_spans", "kept"]), cut_schema)
+    # Hashed before the join, so that a caller who drops the remaining bytes does not shuffle them.
+    cut = cut.withColumn("cut_sha", F.sha2("kept", 256))
     whole = F.col("copies") > 1
     found = digests.join(classes.select("sha", "copies"), "sha", "left").join(cut, "doc_id", "left")
     return found.select(
@@ -199,6 +201,6 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         "n_bytes",
         F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(whole, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(whole, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.coalesce(F.sha2("kept", 256), "sha")).alias("kept_sha256"),
+        F.when(whole, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.coalesce("cut_sha", "sha")).alias("kept_sha256"),
         F.when(~whole, F.col("kept")).alias("kept"),
     )
