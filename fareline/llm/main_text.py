@@ -171,16 +171,12 @@ def infer_wrappers(pages: DataFrame, salts: int = 16) -> DataFrame:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, frozenset[str]] = {}
     for batch in batches:
         texts = []
-        for page, wrapper in zip(batch.column("html"), batch.column("wrapper"), strict=True):
-            wrapper = wrapper.as_py() or "[]"
-            if wrapper not in known:
-                if len(known) > 1000:
-                    known.clear()
-                known[wrapper] = frozenset(article_slots(json.loads(wrapper)))
-            texts.append("\n\n".join(text for path, text in text_slots(page.as_py() or "") if path in known[wrapper]))
+        for page in batch.column("html"):
+            blocks = list(text_slots(page.as_py() or ""))
+            article = frozenset(article_slots([(path, False, False) for path, _ in blocks]))
+            texts.append("\n\n".join(text for path, text in blocks if path in article))
         counts = pa.array([len(t) for t in texts], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), counts], ["page_id", "url", "text", "n_chars"])
 

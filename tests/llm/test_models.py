@@ -66,3 +66,13 @@ def test_page_text(spark):
         5: "",
         6: "plain < text <b>",
     }
+
+
+def extracted(spark, pages: list[str]) -> list[str]:
+    docs = spark.createDataFrame([(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in main_text.extract_main_text(docs).orderBy("page_id").collect()]
+
+
+def test_pages_of_one_host_with_different_templates(spark):
+    parts = ["<article><p>One</p></article>", "<div class='content'><p>Two</p></div>", "<div><p>Three</p></div>"]
+    assert extracted(spark, [PAGE % part for part in parts]) == ["One", "Two", "Three"]
