@@ -1,14 +1,14 @@
-"""Main text of web pages by wrappers inferred from all pages of a host."""
+"""Main text of web pages: what differs between the pages of a host, within its content part."""
 
 from __future__ import annotations
 
 import html
-import json
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -24,12 +24,17 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn del em font i img
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text until their own end tag.
 RAW = frozenset("script style textarea title noscript template iframe svg xmp".split())
-#: Elements and class, id or role words of page parts around the article.
-AROUND = frozenset("head nav footer aside form button select dialog menu script style textarea title noscript template iframe svg xmp".split())
+#: Elements around the article.
+AROUND = frozenset("head nav footer aside button select dialog menu script style textarea title noscript template iframe svg xmp".split())
+#: Elements and class, id or role words that hint at a part around the article. Some pages
+#: have them on a part that holds the article too, such as a form around the whole page.
+AROUND_HINTS = frozenset(["form"])
 AROUND_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
     "menu nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
+#: Readers' words differ from page to page as articles do.
+REPLY_WORDS = frozenset("comment comments disqus".split())
 ARTICLE = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article main content post entry story".split())
 
@@ -80,45 +85,7 @@ def text_slots(page: str) -> Iterator[tuple[str, str]]:
     yield from block()
 
 
-Wrapper = list[tuple[str, bool, bool]]
-
-
-def fold(wrapper: Wrapper, longest: int = 4) -> Wrapper:
-    """Turn runs of equal groups of up to ``longest`` slots into one repeated group."""
-    for size in range(1, longest + 1):
-        out: Wrapper = []
-        for slot in wrapper:
-            out.append(slot)
-            left, right = out[-2 * size : -size], out[-size:]
-            if len(left) == size and [s[0] for s in left] == [s[0] for s in right]:
-                merged = [(a[0], a[1] or b[1], True) for a, b in zip(left, right, strict=True)]
-                out[-2 * size :] = merged
-        wrapper = out
-    return wrapper
-
-
-def align(one: Wrapper, two: Wrapper) -> Wrapper:
-    """The wrapper that matches what either matches: slots of one side only become optional."""
-    if [s[0] for s in one] == [s[0] for s in two]:
-        return [(a[0], a[1] or b[1], a[2] or b[2]) for a, b in zip(one, two, strict=True)]
-    common = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
-    for i in range(len(one) - 1, -1, -1):
-        for j in range(len(two) - 1, -1, -1):
-            same = one[i][0] == two[j][0]
-            common[i][j] = common[i + 1][j + 1] + 1 if same else max(common[i + 1][j], common[i][j + 1])
-    out: Wrapper = []
-    i = j = 0
-    while i < len(one) or j < len(two):
-        if i < len(one) and j < len(two) and one[i][0] == two[j][0]:
-            out.append((one[i][0], one[i][1] or two[j][1], one[i][2] or two[j][2]))
-            i, j = i + 1, j + 1
-        elif j == len(two) or (i < len(one) and common[i + 1][j] >= common[i][j + 1]):
-            out.append((one[i][0], True, one[i][2]))
-            i += 1
-        else:
-            out.append((two[j][0], True, two[j][2]))
-            j += 1
-    return fold(out)
+Blocks = list[tuple[str, str]]
 
 
 def _is(step: str, names: frozenset[str], words: frozenset[str]) -> bool:
@@ -126,56 +93,97 @@ def _is(step: str, names: frozenset[str], words: frozenset[str]) -> bool:
     return name in names or not words.isdisjoint(marks)
 
 
-def article_slots(wrapper: Wrapper) -> list[str]:
-    """The paths of a wrapper that hold the article.
+def _hinted(step: str) -> bool:
+    return step.split(".")[0] not in ("html", "body") and _is(step, AROUND_HINTS, AROUND_WORDS)
+
+
+def _outside(path: str) -> bool:
+    return any(_is(step, AROUND, frozenset()) for step in path.split("/"))
+
+
+def article_paths(blocks: Blocks) -> set[str]:
+    """The paths of a page's text blocks that hold its article.
 
-    These are the slots within an article element, failing that within a part that is
-    marked as content, failing that anywhere; never those within menus, footers and the like.
+    These are the blocks within an article element, failing that within a part that is
+    marked as content, failing that anywhere; never those within menus, footers and the
+    like. A content part whose marks hint at something else as well (``post has-sidebar``)
+    counts if most of the page's text is in it.
     """
-    paths = list(dict.fromkeys(path for path, _, _ in wrapper))
-    steps = {path: path.split("/") for path in paths}
-    own = [p for p in paths if not any(_is(s, AROUND, AROUND_WORDS) for s in steps[p] if s.split(".")[0] not in ("html", "body"))]
+    held: Counter[str] = Counter()
+    steps = {path: path.split("/") for path, _ in blocks if not _outside(path)}
+    for path, text in blocks:
+        for i in range(len(steps.get(path, ()))):
+            held["/".join(steps[path][: i + 1])] += len(text)
+    total = sum(len(text) for path, text in blocks if path in steps)
+
+    def around(path: str) -> bool:
+        for i, step in enumerate(steps[path]):
+            if _hinted(step):
+                replies = _is(step, frozenset(), REPLY_WORDS) and not _is(step, frozenset(), ARTICLE_WORDS)
+                if replies or 2 * held["/".join(steps[path][: i + 1])] <= total:
+                    return True
+        return False
+
+    own = [path for path in steps if not around(path)]
     for names, words in ((ARTICLE, frozenset()), (frozenset(), ARTICLE_WORDS)):
-        inside = [p for p in own if any(_is(s, names, words) for s in steps[p])]
+        inside = {path for path in own if any(_is(step, names, words) for step in steps[path])}
         if inside:
             return inside
-    return [p for p in own if not any(s.split(".")[0] == "header" for s in steps[p])]
+    return {path for path in own if not any(_hinted(step) or step.split(".")[0] == "header" for step in steps[path])}
 
 
-def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [json.dumps(fold([(path, False, False) for path, _ in text_slots(t.as_py() or "")])) for t in batch.column("html")]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.string())], ["host", "wrapper"])
-
+def _key(*values: object) -> int:
+    return int.from_bytes(blake2b("\0".join(map(str, values)).encode(), digest_size=8).digest(), "little", signed=True)
 
-def _merge(group: pd.DataFrame) -> pd.DataFrame:
-    merged: Wrapper | None = None
-    for text in sorted(group["wrapper"]):
-        own = [tuple(s) for s in json.loads(text)]
-        merged = own if merged is None else align(merged, own)
-    return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [json.dumps(merged)]})
 
+def block_keys(blocks: Blocks) -> dict[tuple[str, str], int]:
+    """A key for every block that may be content: its path, its text and how often the page has it."""
+    return {block: _key(*block, n) for block, n in Counter(blocks).items() if not _outside(block[0])}
 
-def infer_wrappers(pages: DataFrame, salts: int = 16) -> DataFrame:
-    """One wrapper per ``host``: the sequence of text slots that all its pages follow.
 
-    Each page gives its slots with repeats folded, equal ones count once, and the rest are
-    aligned one after the other: a slot that a page lacks becomes optional, a group that
-    returns becomes repeated. A host's different page forms are aligned in ``salts`` groups
-    first, so a large host is no single task.
+def _seen_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows: list[tuple[str, int, int | None, int]] = []
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
+            blocks = list(text_slots(page.as_py() or ""))
+            keys, article = block_keys(blocks), article_paths(blocks)
+            longest = sorted((block for block in keys if block[0] in article), key=lambda block: (-len(block[1]), block))[:3]
+            slots = {path: _key(path) for path, _ in keys}
+            whole = _key(*(keys[block] for block in longest[:2]))
+            rows += [(host, slot, None, whole) for slot in slots.values()]
+            for block, key in keys.items():
+                beside = _key(*[keys[b] for b in longest if b != block][:2]) if block in longest else whole
+                rows.append((host, slots[block[0]], key, beside))
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "slot", "block", "beside"])
+
+
+def infer_templates(pages: DataFrame) -> DataFrame:
+    """The constant texts of each ``host``: ``template``, a list of :func:`block_keys`.
+
+    Blocks of different pages are matched by their path. A text is part of the template if
+    at least three pages and nine in ten of those with its path have it, each equally
+    often; texts that differ are content. Pages count as one if the longest article
+    blocks beside the text are the same, so copies of an article do not make it a template.
     """
-    schema = "host string, wrapper string"
-    forms = pages.select("host", "html").mapInArrow(_skeletons, schema).distinct()
-    forms = forms.withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(salts)))
-    return forms.groupBy("host", "salt").applyInPandas(_merge, schema).groupBy("host").applyInPandas(_merge, schema)
+    seen = pages.select("host", "html").mapInArrow(_seen_blocks, "host string, slot long, block long, beside long").distinct()
+    counts = seen.groupBy("host", "slot", "block").agg(F.count("*").alias("n")).where("block is null or n >= 3").checkpoint()
+    slots = counts.where("block is null").select("host", "slot", F.col("n").alias("of"))
+    constant = counts.where("block is not null").join(slots, ["host", "slot"]).where("10 * n >= 9 * of")
+    return constant.groupBy("host").agg(F.sort_array(F.collect_set("block")).alias("template"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page in batch.column("html"):
+        for page, template in zip(batch.column("html"), batch.column("template"), strict=True):
             blocks = list(text_slots(page.as_py() or ""))
-            article = frozenset(article_slots([(path, False, False) for path, _ in blocks]))
+            constant = frozenset(template.as_py() or ())
+            if constant:
+                keys = block_keys(blocks)
+                blocks = [block for block in blocks if keys.get(block) not in constant]
+            article = article_paths(blocks)
             texts.append("\n\n".join(text for path, text in blocks if path in article))
         counts = pa.array([len(t) for t in texts], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), counts], ["page_id", "url", "text", "n_chars"])
@@ -184,12 +192,13 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of every page: ``page_id``, ``url``, ``text`` and ``n_chars`` (code points).
 
-    ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored. Pages are
-    grouped by the host in their address (those without one form a group). Blocks are
-    joined by an empty line; character references are decoded and white space within a
-    block becomes one space. Null and empty pages, and pages without an article, have an
-    empty text.
+    ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored. Texts that
+    stay the same on the pages of a host are left out (see :func:`infer_templates`; pages
+    without a host in their address form a group), then every page is searched for its own
+    article (see :func:`article_paths`). Blocks are joined by an empty line; character
+    references are decoded and white space within a block becomes one space. Null and empty
+    pages, and pages without an article, have an empty text.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    return pages.join(infer_wrappers(pages), "host", "left").mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
+    return pages.join(infer_templates(pages), "host", "left").mapInArrow(_extract, "page_id long, url string, text string, n_chars long")

@@ -76,3 +76,13 @@ def extracted(spark, pages: list[str]) -> list[str]:
 def test_pages_of_one_host_with_different_templates(spark):
     parts = ["<article><p>One</p></article>", "<div class='content'><p>Two</p></div>", "<div><p>Three</p></div>"]
     assert extracted(spark, [PAGE % part for part in parts]) == ["One", "Two", "Three"]
+
+
+def test_texts_that_all_pages_share_are_no_article(spark):
+    part = "<article class='post has-sidebar'><h1>Title %d</h1><p>Text number %d</p><p>Follow us</p></article>"
+    assert extracted(spark, [PAGE % (part % (i, i)) for i in range(4)]) == [f"Title {i}\n\nText number {i}" for i in range(4)]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    part = "<article><h1>Title</h1><p>First part</p><p>Second part</p></article><div class='ad'>Buy %d</div>"
+    assert extracted(spark, [PAGE % (part % i) for i in range(4)]) == ["Title\n\nFirst part\n\nSecond part"] * 4
