@@ -22,14 +22,16 @@ class Rule:
     work: str
 
 
-#: Rejections beyond the base rules. ``chars`` counts code points, ``words`` words.
+#: Rejections beyond the base rules. ``chars`` counts code points, ``words`` words. The
+#: distinct words of a text grow about with the square root of its length, so from 2,000 words
+#: on (100 distinct ones) the bound does too.
 RULES = (
     Rule("symbols", "10 * n_symbols > word_chars", "1"),
     Rule("duplicate_lines", "2 * n_dup_lines > size(split(body, '\\n'))", "n_words"),
     Rule("shouting", "2 * length(regexp_replace(body, '[^\\\\p{Lu}]', '')) > word_chars", "2 * length(body)"),
     Rule("exclamation", "length(body) - length(translate(body, '!', '')) > n_words", "length(body)"),
     Rule("word_length", "word_chars > 20 * n_words or word_chars < 2 * n_words", "1"),
-    Rule("distinct_words", "20 * size(array_distinct(words)) < n_words and n_words < 2000", "4 * n_words"),
+    Rule("distinct_words", "size(array_distinct(words)) < least(n_words / 20, sqrt(5 * n_words))", "4 * n_words"),
 )
 
 

@@ -124,6 +124,14 @@ def test_rule_measures_match_a_plain_count(docs, texts):
         assert r.base_failed == failed and not (failed and r.kept)
 
 
+def test_few_distinct_words_in_texts_of_any_length(spark):
+    """Made-up texts of words in random order, so that hardly any run of eight returns."""
+    draw = random.Random(5)
+    texts = [(n, " ".join(f"word{draw.randrange(kinds)}" for _ in range(n))) for n, kinds in ((1900, 60), (2100, 60), (20000, 200), (20001, 900))]
+    found = rows(quality_rules.apply_rules(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {n: r.failed_rule for n, r in found.items()} == {1900: "distinct_words", 2100: "distinct_words", 20000: "distinct_words", 20001: None}
+
+
 def test_leaks_of_whole_and_changed_passages(spark, texts):
     item = " ".join(texts[53].split()[:40])
     changed = item.split()
