@@ -69,7 +69,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity
     item are fingerprinted: one that shares none has similarity 0. A window goes on to
     the exact comparison if its fingerprint is within 31 of 128 bits of the item's, found
     over equal blocks; it is a leak if the weighted similarity of the two shingle lists is
-    ``similarity`` or more. Null and empty texts match nothing, equal items each match.
+    ``similarity`` or more. Items of fewer than ``width`` words are one shingle, which is looked
+    for among the document's runs of that length. Null and empty texts match nothing, equal
+    items each match.
 
     Returns one row for each document and item that match: ``doc_id``, ``item_id``,
     ``word_start`` (first such window from 0) and ``similarity`` (its highest value).
@@ -82,13 +84,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity
         .withColumns({"print_a": simhash("w", 1), "print_b": simhash("w", 2)})
         .drop("w")
     )
-    stride = anchor_stride(items, similarity)
+    stride = anchor_stride(items.where(F.col("n") >= width), similarity)
     anchors = items.select("item_id", "n", F.posexplode("item_shingles").alias("item_at", "shingle"))
     words = docs.select("doc_id", text_words(F.col("text")).alias("words"))
-    places = words.select("doc_id", F.posexplode(shingles("words", width, stride)).alias("at", "shingle"))
+    places = words.select("doc_id", F.posexplode(shingles("words", width, stride)).alias("at", "shingle")).withColumn("at", stride * F.col("at"))
+    for (length,) in items.where(F.col("n") < width).select("n").distinct().collect():
+        runs = words.select("doc_id", F.posexplode(shingles("words", length)).alias("at", "shingle"))
+        places = places.union(runs.groupBy("doc_id", "shingle").agg(F.min("at").alias("at")).select("doc_id", "at", "shingle"))
     windows = (
         places.join(anchors, "shingle")
-        .select("doc_id", "item_id", "n", F.greatest(stride * F.col("at") - F.col("item_at"), F.lit(0)).alias("word_start"))
+        .select("doc_id", "item_id", "n", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("word_start"))
         .distinct()
     )
     near = (

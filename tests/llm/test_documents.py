@@ -146,6 +146,14 @@ def test_leaks_of_whole_and_changed_passages(spark, texts):
     assert {(r.doc_id, r.item_id) for r in loose.collect()} == {(1, 7), (2, 7)}
 
 
+def test_leaks_of_items_shorter_than_a_shingle(spark):
+    held = [(1, "one two three four five six seven three four"), (2, "three four"), (3, "four three and more words here")]
+    items = [(1, "Three, four"), (2, "seven"), (3, "two three four five six seven"), (4, "three five")]
+    docs, benchmark = spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.word_start) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1, 2), (1, 2, 6), (1, 3, 1), (2, 1, 0)}
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
