@@ -155,16 +155,14 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(rows)), lists], ["label", "features"])
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = 20_000) -> AdditiveModel:
+def fit_quality(labelled: DataFrame) -> AdditiveModel:
     """Fit the model to ``text`` and ``label`` (1 good, 0 poor).
 
-    At most about ``max_rows`` labelled texts are used, drawn by a hash of the text; only
-    their few features reach the driver. Rows with a null text or label are left out.
+    Every given row is used and its few features reach the driver, so pass a sample of
+    bounded size. Rows with a null text or label are left out.
     """
     labelled = labelled.select("text", F.col("label").cast("int").alias("label")).dropna()
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = sample.mapInArrow(_feature_batches, "label int, features array<double>").collect()
+    found = labelled.mapInArrow(_feature_batches, "label int, features array<double>").collect()
     rows = np.array([r["features"] for r in found], dtype=np.float64).reshape(len(found), len(FEATURES))
     order = np.lexsort(rows.T)
     return fit_additive(rows[order], np.array([r["label"] for r in found], dtype=np.float64)[order])

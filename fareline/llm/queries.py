@@ -37,10 +37,16 @@ def in_fold(modulus: int, remainder: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: Column) -> DataFrame:
-    """``text`` and ``label`` of the labelled documents outside the held-out fold."""
-    chosen = labels.where(~held_out).select("doc_id", F.col(label).alias("label"))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, max_rows: int = 20_000) -> DataFrame:
+    """``text`` and ``label`` of about ``max_rows`` labelled documents outside the held-out fold.
+
+    They are drawn by a hash of ``doc_id`` from the labels alone, so only their ids meet the
+    documents and no text is shuffled. A repeated id counts once, with its highest label.
+    """
+    chosen = labels.where(~held_out).groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label")).dropna()
+    share = min(1.0, max_rows / max(1, chosen.count()))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("labelled sample")), F.lit(1_000_000)) < int(share * 1_000_000)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.where(drawn)), "doc_id").select("text", "label")
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.session import shared_dir
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -30,7 +32,8 @@ LISTED_WEIGHT = 5.0
 SHORTEST_STEM = 4
 #: Keeps raw scores of 0 to 40 within the range that a probability can tell apart.
 RAW_OFFSET = 20.0
-CLAUSE_END = re.compile(r"[.!?;:\n]")
+CLAUSE_MARKS = ".!?;:\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_MARKS}]")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
@@ -121,10 +124,9 @@ class Grammar:
             first = last - size + 1
             if first < done or (first and text[first - 1].isalpha()):
                 continue
-            ends = [m.end() for m in CLAUSE_END.finditer(text, max(done, first - 400, 0), first)]
-            start = ends[-1] if ends else max(done, first - 400, 0)
+            start = max(max(text.rfind(mark, max(done, 0), first) for mark in CLAUSE_MARKS) + 1, done, 0)
             stop = CLAUSE_END.search(text, last)
-            done = min(stop.end() if stop else len(text), last + 400)
+            done = stop.end() if stop else len(text)
             found.append(self.clause(text[start:done]))
         return max(found, default=0.0) + 0.25 * min(sum(found) - max(found, default=0.0), 20.0)
 
@@ -158,22 +160,22 @@ def learn_stems(labelled: DataFrame, chance: float = 1.0) -> dict[str, float]:
     found = table.select(stem.alias("stem"), "toxic", "uses").groupBy("stem").agg(F.sum("toxic").alias("k"), F.sum("uses").alias("n"))
     surprise = F.expr(f"k * ln(k / (n * {rate!r}D)) + if(n > k, (n - k) * ln((n - k) / (n * {1 - rate!r}D)), 0D)")
     kept = found.where("20 * k >= 19 * n").where(surprise > math.log(tries / chance))
-    rows = kept.orderBy(F.desc("k"), "stem").limit(5000).collect()
+    rows = kept.collect()
     table.unpersist()
     longer = {(r["stem"][:n], r["k"], r["n"]) for r in rows for n in range(SHORTEST_STEM, len(r["stem"]))}
     rows = [r for r in rows if (r["stem"], r["k"], r["n"]) not in longer]
     return {r["stem"]: min(8.0, math.log((r["k"] + 0.5) / (r["n"] - r["k"] + 0.5)) - math.log(rate / (1 - rate))) for r in rows}
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn stems and calibration from ``text`` and ``label`` (1 toxic, 0 not).
 
-    At most about ``max_rows`` labelled texts are used, drawn by a hash of the text. Rows
-    with a null text or label are left out. Without both labels the listed words decide.
+    Every given row is used, so pass a sample of bounded size: it bounds the words that can
+    be learned too. The rows are checkpointed, as they are read several times. Rows with a
+    null text or label are left out. Without both labels the listed words decide.
     """
-    labelled = labelled.select("text", F.col("label").cast("int").alias("label")).dropna()
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    shared_dir(labelled.sparkSession)
+    sample = labelled.select("text", F.col("label").cast("int").alias("label")).dropna().checkpoint()
     stems = learn_stems(sample)
     chance = toxicity(F.col("text"), ToxicityModel(stems, 1.0, -RAW_OFFSET))
     scored = sample.select("label", F.round(F.ln(chance / (1 - chance)) + RAW_OFFSET).alias("score"))
