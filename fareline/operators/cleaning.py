@@ -93,8 +93,9 @@ def drop_incomplete(df: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -
     return df.filter(completeness_condition(df, required))
 
 
-def bound_condition(column: str, bound: Bound) -> Column:
-    c = F.col(column)
+def bound_condition(column: str | Column, bound: Bound) -> Column:
+    """Whether a column's value lies inside the range."""
+    c = F.col(column) if isinstance(column, str) else column
     low = (c >= bound.low) if bound.low_inclusive else (c > bound.low)
     return low & (c <= bound.high)
 

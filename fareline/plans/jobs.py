@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.models import classification, metrics, network, prepare, regression
-from fareline.operators import cleaning, quality, reports, sampling
+from fareline.models import backtest, classification, metrics, network, prepare, regression
+from fareline.operators import cleaning, demand, quality, reports, sampling, screening, sketches
 from fareline.schema import (
     BUCKET_FEATURES,
     BUCKET_TARGET,
@@ -122,8 +123,68 @@ def materialize_clean(
     return quality.retention_by_file(raw, rules)
 
 
+def run_screening(raw: DataFrame, out_dir: str, rules: Mapping[str, Bound] = DEFAULT_RULES) -> JobResult:
+    """Divide raw trips into accepted and quarantined ones and store both.
+
+    Repeats are found once and stored as pairs of trip ids, so that each of the two tables
+    needs only those ids. ``accepted`` has the columns of the clean table, ``quarantined``
+    the raw columns with the reasons and the original of a repeat. Every raw trip is in
+    exactly one of them.
+    """
+    spark = raw.sparkSession
+    paths = {name: f"{out_dir}/{name}" for name in ("repeats", "quarantined", "accepted")}
+    sinks.write_table(screening.repeated_trips(raw), paths["repeats"])
+    repeats = spark.read.parquet(paths["repeats"])
+    sinks.write_table(screening.screen_trips(raw, repeats, rules), paths["quarantined"])
+    sinks.write_table(cleaning.clean_trips(raw, rules).join(repeats, TRIP_ID, "left_anti"), paths["accepted"])
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return JobResult(tables["quarantined"].select(TRIP_ID, "reasons", screening.ORIGINAL), tables, paths)
+
+
+# -- demand and periods -------------------------------------------------------
+
+
+def run_demand_forecast(clean: DataFrame, zones: DataFrame, out_dir: str, start: datetime = datetime(2025, 12, 1)) -> JobResult:
+    """Forecast hourly demand per zone for the week from ``start``.
+
+    Trips are read once, for the stored ``hourly_demand``. The errors of the forecast and of
+    last week's demand are stored as a metrics record.
+    """
+    spark = clean.sparkSession
+    paths = {name: f"{out_dir}/{name}" for name in ("hourly_demand", "forecast", "metrics")}
+    sinks.write_table(demand.hourly_demand(clean), paths["hourly_demand"])
+    sinks.write_table(demand.forecast_demand(spark.read.parquet(paths["hourly_demand"]), zones, start), paths["forecast"])
+    forecast = spark.read.parquet(paths["forecast"])
+    misses = {name: F.sqrt(F.avg(F.pow(F.col("trip_count") - F.col(name), 2))) for name in ("forecast", "last_week_count")}
+    record = forecast.agg(
+        F.min("pickup_time").alias("start"),
+        F.count(F.lit(1)).alias("zone_hours"),
+        misses["forecast"].alias("forecast_rmse"),
+        misses["last_week_count"].alias("last_week_rmse"),
+    )
+    sinks.write_metrics(record, paths["metrics"])
+    return JobResult(forecast, {"hourly_demand": spark.read.parquet(paths["hourly_demand"])}, paths)
+
+
+def run_trip_sketches(clean: DataFrame, out_dir: str, days: int = 28) -> JobResult:
+    """Store one summary per pickup date and report trailing periods from the stored summaries alone."""
+    path = f"{out_dir}/daily_summaries"
+    sinks.write_table(sketches.daily_summaries(clean), path)
+    summaries = clean.sparkSession.read.parquet(path)
+    return JobResult(sketches.trailing_periods(summaries, days), {"daily_summaries": summaries}, {"daily_summaries": path})
+
+
 # -- models -------------------------------------------------------------------
 
+
+def run_monthly_backtest(clean: DataFrame, out_dir: str) -> JobResult:
+    """Score each month's trips with the ridge fare model of all earlier months; stored as JSON."""
+    scores = backtest.backtest_by_month(prepare.fare_model_frame(clean))
+    path = f"{out_dir}/metrics"
+    sinks.write_metrics(scores, path)
+    return JobResult(sinks.read_metrics(clean.sparkSession, path, scores.schema), paths={"metrics": path})
+
+
 BASELINE_SCHEMA = (
     "input_rows bigint, sample_fraction double, sample_rows bigint, rmse double, mae double, r2 double, "
     "accuracy double, f1 double, weighted_precision double, weighted_recall double"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import features as fx
 from fareline.models import classification, metrics, prepare, regression
-from fareline.operators import cleaning, quality, reports, sampling, sql
+from fareline.operators import cleaning, quality, reports, routes, sampling, sql
 from fareline.plans import jobs
 from fareline.schema import BUCKET_TARGET, FARE_FEATURES, TRIP_ID
 from fareline.session import output_dir, run_dir, spread
@@ -102,6 +102,26 @@ def late_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_delivery_summary(spark.read.parquet(trip_table_path(data_dir, "trip_events")))
 
 
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile travel times per route and period of the day."""
+    return routes.route_travel_times(clean(spark, data_dir))
+
+
+def latest_comparable_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean trip's fare beside that of the last trip finished on its route."""
+    return routes.latest_comparable_fare(clean(spark, data_dir))
+
+
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once per pickup zone and date."""
+    return routes.trips_in_progress(clean(spark, data_dir))
+
+
+def zone_vehicle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips leaving and reaching each zone per hour, and the balance over the day."""
+    return routes.zone_vehicle_balance(clean(spark, data_dir))
+
+
 # -- profiles -----------------------------------------------------------------
 
 
@@ -352,6 +372,27 @@ def materialize_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.materialize_clean(raw_trips(spark, data_dir), f"{out}/clean_trips")
 
 
+def screen_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store accepted and quarantined trips; the refused trips with all their reasons."""
+    return jobs.run_screening(raw_trips(spark, data_dir), output_dir(spark, "screen_raw_trips", data_dir)).result
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly demand per zone expected for the coming week, beside what happened."""
+    zones = spark.read.parquet(trip_table_path(data_dir, "taxi_zones"))
+    return jobs.run_demand_forecast(clean(spark, data_dir), zones, run_dir(spark, "zone_demand_forecast")).result
+
+
+def mergeable_trip_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, routes served and typical fare of the last 28 days, from stored daily summaries."""
+    return jobs.run_trip_sketches(clean(spark, data_dir), run_dir(spark, "mergeable_trip_sketches")).result
+
+
+def monthly_fare_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the ridge fare model on each month, fitted on all earlier months."""
+    return jobs.run_monthly_backtest(clean(spark, data_dir), run_dir(spark, "monthly_fare_backtest")).result
+
+
 def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge regressor and bucket classifier on all model rows; one metrics record."""
     return jobs.run_baseline_models(clean(spark, data_dir), run_dir(spark, "baseline_models"), 1.0).result
