@@ -2,6 +2,7 @@
 
 from fareline.functions.features import (
     average_speed_mph,
+    clock_hour,
     estimated_duration,
     estimated_fare,
     fare_per_mile,
@@ -17,6 +18,7 @@ from fareline.functions.features import (
 
 __all__ = [
     "average_speed_mph",
+    "clock_hour",
     "estimated_duration",
     "estimated_fare",
     "fare_per_mile",

@@ -4,33 +4,39 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.functions.features import clock_hour
+
 WEEK_HOURS = 168
 WEEK = timedelta(hours=WEEK_HOURS)
 #: Weeks of pooled evidence that a zone's own counts are weighed against; the last known week decides.
 PRIOR_WEEKS = (0.5, 2.0, 8.0, 32.0, 128.0)
 
 
+def _moment(at: datetime) -> Column:
+    """A wall-clock time as a column, whatever the session's time zone."""
+    return F.lit(at.isoformat()).cast("timestamp_ntz")
+
+
 def hourly_demand(clean: DataFrame) -> DataFrame:
     """Trips per pickup zone and clock hour; hours without trips have no row."""
-    hour = F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
     known = clean.where(F.col("PULocationID").isNotNull())
-    return known.groupBy("PULocationID", hour.alias("pickup_time")).agg(F.count(F.lit(1)).alias("trip_count"))
+    return known.groupBy("PULocationID", clock_hour("tpep_pickup_datetime").alias("pickup_time")).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
 def zone_hours(zones: DataFrame, start: datetime) -> DataFrame:
     """Every zone of the lookup with each hour of the week from ``start`` on."""
     hour = F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))).alias("slot")
     grid = zones.select(F.col("LocationID").alias("PULocationID"), hour)
-    return grid.withColumn("pickup_time", F.lit(start) + F.make_dt_interval(hours=F.col("slot")))
+    return grid.withColumn("pickup_time", _moment(start) + F.make_dt_interval(hours=F.col("slot")))
 
 
-def _slot(start: datetime) -> tuple[F.Column, F.Column]:
+def _slot(start: datetime) -> tuple[Column, Column]:
     """Hour of the week counted from ``start``, and how many weeks before it (1 for the last)."""
-    seconds = F.unix_seconds(F.col("pickup_time").cast("timestamp")) - F.unix_seconds(F.lit(start).cast("timestamp"))
-    hours = F.floor(seconds / 3600)
+    since = F.col("pickup_time") - _moment(start)
+    hours = F.extract(F.lit("DAY"), since) * 24 + F.extract(F.lit("HOUR"), since)
     return F.pmod(hours, F.lit(WEEK_HOURS)).cast("int"), -F.floor(hours / WEEK_HOURS)
 
 
@@ -42,7 +48,7 @@ def expected_demand(demand: DataFrame, grid: DataFrame, start: datetime, weeks:
     over the week as the whole city's trips are. Also gives the sum of the weights.
     """
     slot, week = _slot(start)
-    past = demand.where((F.col("pickup_time") < F.lit(start)) & (F.col("pickup_time") >= F.lit(start - weeks * WEEK)))
+    past = demand.where((F.col("pickup_time") < _moment(start)) & (F.col("pickup_time") >= _moment(start - weeks * WEEK)))
     past = past.select("PULocationID", slot.alias("slot"), week.alias("week"), "trip_count")
     known = [r.week for r in past.select("week").distinct().collect()]
     total = sum(decay ** (w - 1) for w in known) or 1.0
@@ -60,7 +66,7 @@ def expected_demand(demand: DataFrame, grid: DataFrame, start: datetime, weeks:
 def forecast_demand(
     demand: DataFrame, zones: DataFrame, start: datetime = datetime(2025, 12, 1), weeks: int = 12, decay: float = 0.9
 ) -> DataFrame:
-    """Expected trips per zone and hour for the week from ``start``, beside what happened.
+    """Expected trips per zone and hour for the week from ``start`` (a full hour), beside what happened.
 
     Hourly counts of one zone are small and noisy, so each zone's own weekly pattern is drawn
     towards the city's, the more the less it says: the number of weeks that the city's
@@ -73,7 +79,7 @@ def forecast_demand(
     """
     counts = demand.select("PULocationID", "pickup_time", "trip_count")
 
-    def blend(total: float, prior: float) -> F.Column:
+    def blend(total: float, prior: float) -> Column:
         return (F.col("own") * total + F.col("pooled") * prior) / (total + prior)
 
     past, total = expected_demand(demand, zone_hours(zones, start - WEEK), start - WEEK, weeks, decay)

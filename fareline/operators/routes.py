@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.features import pickup_period
+from fareline.functions.features import clock_hour, pickup_period
 from fareline.schema import TRIP_ID
 
 ROUTE = ("PULocationID", "DOLocationID")
@@ -49,7 +49,7 @@ def latest_comparable_fare(clean: DataFrame, slice_of: str = "day") -> DataFrame
     end = F.struct(F.col("tpep_dropoff_datetime").alias("at"), F.lit(0).alias("is_start"), fare.alias("ended"))
     trips = clean.select(*ROUTE, TRIP_ID, "fare_amount", "tpep_pickup_datetime", "tpep_dropoff_datetime")
     events = trips.where(known).select(*ROUTE, TRIP_ID, "fare_amount", F.inline(F.array(end, start)))
-    events = events.withColumn("slice", F.date_trunc(slice_of, "at").cast("timestamp_ntz"))
+    events = events.withColumn("slice", clock_hour("at") if slice_of == "hour" else F.to_date("at"))
 
     part = [*ROUTE, "slice"]
     in_slice = Window.partitionBy(*part).orderBy("at", "is_start", TRIP_ID).rowsBetween(Window.unboundedPreceding, 0)
@@ -113,7 +113,7 @@ def _earlier_first(at: str) -> Column:
 
 def zone_vehicle_balance(clean: DataFrame) -> DataFrame:
     """Trips leaving and reaching each zone per hour, and arrivals minus departures since midnight."""
-    hour = F.date_trunc("hour", "at").cast("timestamp_ntz").alias("hour_start")
+    hour = clock_hour("at").alias("hour_start")
     left = F.struct(F.col("PULocationID").alias("LocationID"), F.col("tpep_pickup_datetime").alias("at"), F.lit(1).alias("out"))
     reached = F.struct(F.col("DOLocationID").alias("LocationID"), F.col("tpep_dropoff_datetime").alias("at"), F.lit(0).alias("out"))
     ends = clean.select(F.inline(F.array(left, reached))).where("LocationID is not null")

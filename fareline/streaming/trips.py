@@ -7,12 +7,11 @@ column expressions as the batch path, and keep two results:
 * a running summary per period of the day, held by Spark's stateful
   aggregation in the checkpoint (at most five keys, so complete output mode
   needs no watermark), and
-* a per-delivery log. Each trigger writes the partial sums of the deliveries
-  it saw to a folder named after Spark's batch id, replacing that folder if the
-  trigger is replayed after a failure; reading the log sums the partials per
-  delivery. A delivery is therefore counted once however the files are
-  grouped into triggers, and a restart from the checkpoint neither repeats
-  nor skips one.
+* a per-delivery log (:mod:`fareline.streaming.log`). Each trigger adds the
+  partial sums of the deliveries it saw, replacing them if it is replayed after a
+  failure; reading the log sums the partials per delivery. A delivery is therefore
+  counted once however the files are grouped into triggers, and a restart from the
+  checkpoint neither repeats nor skips one.
 
 Averages are rounded only when results are read, so partial sums stay exact.
 """
@@ -21,13 +20,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.functions.features import estimated_duration, estimated_fare, pickup_period, round_half_up
 from fareline.schema import TRIP_EVENT_SCHEMA
+from fareline.streaming.log import TriggerLog, committed_triggers
 
 
 # Files count as new whatever their age: a delivery may land long after it was written.
@@ -110,16 +109,15 @@ def delivery_partials(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("micro_batch_id").agg(*_partials(enriched))
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Add up the partial sums of each delivery."""
+    sums = ("trip_count", "fare_sum", "fare_n", "distance_sum", "distance_n")
+    return partials.groupBy("micro_batch_id").agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def micro_batch_summary_from_partials(partials: DataFrame) -> DataFrame:
     """Per delivery batch, ascending: trip_count, avg_estimated_fare, avg_distance."""
-    merged = partials.groupBy("micro_batch_id").agg(
-        F.sum("trip_count").alias("trip_count"),
-        F.sum("fare_sum").alias("fare_sum"),
-        F.sum("fare_n").alias("fare_n"),
-        F.sum("distance_sum").alias("distance_sum"),
-        F.sum("distance_n").alias("distance_n"),
-    )
-    return merged.select(
+    return merge_partials(partials).select(
         F.col("micro_batch_id").cast("int").alias("micro_batch_id"),
         F.col("trip_count").cast("bigint").alias("trip_count"),
         round_half_up(F.try_divide(F.col("fare_sum"), F.col("fare_n").cast("double"))).alias("avg_estimated_fare"),
@@ -166,10 +164,13 @@ def _write_state(paths: StreamPaths):
     return write
 
 
+def _delivery_log(paths: StreamPaths) -> TriggerLog:
+    return TriggerLog(paths.log, PARTIALS_SCHEMA, merge_partials)
+
+
 def _write_log(paths: StreamPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
-        partials = delivery_partials(batch)
-        partials.coalesce(1).write.mode("overwrite").parquet(f"{paths.log}/trigger={batch_id}")
+        _delivery_log(paths).add(delivery_partials(batch), batch_id)
 
     return write
 
@@ -227,27 +228,17 @@ PARTIALS_SCHEMA = (
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str, partition_column: str) -> DataFrame:
-    """Stored trigger outputs, or no rows when the stream has not written any yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if (exc.getCondition() or "") not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], f"{schema}, {partition_column} bigint")
-
-
 def read_period_summary(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The running summary as of the last completed trigger (no rows before the first)."""
-    states = _read_or_empty(spark, paths.summary, STATE_SCHEMA, "batch_id")
-    latest = states.agg(F.max("batch_id")).scalar()
-    return finish_period_summary(states.filter(F.col("batch_id") == latest).drop("batch_id"))
+    triggers = committed_triggers(spark, paths.summary_checkpoint)
+    if not triggers:
+        return finish_period_summary(spark.createDataFrame([], STATE_SCHEMA))
+    return finish_period_summary(spark.read.schema(STATE_SCHEMA).parquet(f"{paths.summary}/batch_id={triggers - 1}"))
 
 
 def read_delivery_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The per-delivery summary from the durable log (no rows before the first trigger)."""
-    partials = _read_or_empty(spark, paths.log, PARTIALS_SCHEMA, "trigger").drop("trigger")
-    return micro_batch_summary_from_partials(partials)
+    return micro_batch_summary_from_partials(_delivery_log(paths).read(spark, committed_triggers(spark, paths.log_checkpoint)))
 
 
 def sink_stream(df: DataFrame, path: str, checkpoint: str) -> None:
