@@ -49,6 +49,8 @@ SAMPLE_STREAM = "sample"
 SPLIT_STREAM = "split"
 VALIDATION_STREAM = "validation"
 
+QUANTILE_STEPS = 10_000
+
 
 def uniform_from_key(key: Sequence[str], seed: int, stream: str = SPLIT_STREAM) -> Column:
     """A value in [0, 1) drawn from a seeded 64-bit hash of the key columns.
@@ -151,21 +153,24 @@ def modulo_split(
 def cap_rows(df: DataFrame, max_rows: int | None, order_by: Sequence[str]) -> DataFrame:
     """The first ``max_rows`` rows in ``order_by`` order; ``None`` keeps every row.
 
-    Rows far beyond the cap are filtered out by a quantile of the first order column
-    until few more than needed are left, so the final top-k never gathers ``max_rows``
-    rows from every task.
+    Rows far beyond the cap are filtered out by a quantile of the first order column, so the
+    final top-k never gathers ``max_rows`` rows from every task. One pass gives the row count
+    and the quantiles to choose from; only a cap below a few thousandths of the rows needs another.
     """
     if max_rows is None:
         return df
     first, left = F.col(order_by[0]), df
-    count = df.count()
-    while count > 4 * max_rows:
-        bound = left.agg(F.percentile_approx(first, F.lit(2 * max_rows / count), F.lit(10_000))).first()[0]
-        closer = left.where(first.isNull() | (first <= F.lit(bound)))
-        fewer = closer.count()
-        if not max_rows <= fewer < count:
+    shares = [2.0**-i for i in range(1, 11)]
+    while True:
+        quantiles = F.percentile_approx(first, F.array(*[F.lit(s) for s in shares]), F.lit(QUANTILE_STEPS))
+        count, bounds = left.agg(F.count(first), quantiles).first()
+        # A quantile may be off by one step in rank; twice the cap stays clear of that.
+        enough = [i for i, s in enumerate(shares) if s * count > 2 * max_rows + 2 * count / QUANTILE_STEPS]
+        if not enough:
+            break
+        left = left.where(first.isNull() | (first <= F.lit(bounds[enough[-1]])))
+        if enough[-1] < len(shares) - 1:
             break
-        left, count = closer, fewer
     return left.orderBy(*order_by).limit(max_rows)
 
 

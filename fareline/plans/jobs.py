@@ -349,6 +349,10 @@ def run_tuning(clean: DataFrame, out_dir: str, fraction: float = 1.0, seed: int
 NETWORK_SCHEMA = "train_rows bigint, test_rows bigint, epochs int, rmse double, mae double, r2 double"
 
 
+#: Training rows that one task goes through between two averages of the network's weights.
+ROWS_PER_SHARD = 250_000
+
+
 def run_network(
     clean: DataFrame,
     out_dir: str,
@@ -356,16 +360,17 @@ def run_network(
     batch_size: int = 32,
     max_rows: int | None = None,
     rounds_per_epoch: int = 4,
-    shards: int = 4,
+    shards: int | None = None,
     learning_rate: float = 0.001,
     seed: int = 42,
 ) -> JobResult:
     """Neural fare regression: every fifth row in trip_id order is test; inputs and
     label standardized with the statistics of the rows used; test error in dollars.
 
-    Every sync round trains ``shards`` models side by side and averages them. More shards
-    use more of a cluster and need more rows each; the result depends on their number,
-    not on the layout of the input."""
+    Every sync round trains ``shards`` models side by side and averages them. By default there
+    are as many as keep a task's share of a round at :data:`ROWS_PER_SHARD` rows, four at
+    least, so more rows mean more tasks, not longer ones. The result depends on the number
+    of shards, not on the layout of the input."""
     spark = clean.sparkSession
     frame = sampling.cap_rows(prepare.fare_model_frame(clean), max_rows, [TRIP_ID])
     positioned = sampling.modulo_split(frame, [TRIP_ID], 5)
@@ -376,6 +381,7 @@ def run_network(
     n_rows = stats_rows[0]["row_count"] if stats_rows else 0
     n_test = (n_rows + 4) // 5
     n_train = n_rows - n_test
+    shards = shards or max(4, -(-n_train // (rounds_per_epoch * ROWS_PER_SHARD)))
     z_cols = [f"z_{c}" for c in FARE_FEATURES]
     z = positioned.select(
         TRIP_ID,
