@@ -9,27 +9,31 @@ from pyspark.sql import functions as F
 
 from fareline.llm import (
     decontamination,
+    filter_audit,
     main_text,
     near_duplicates,
+    packing,
     personal_data,
     pieces,
     quality_model,
     quality_rules,
     repeated_passages,
     shards,
+    spelling,
     toxicity,
 )
 
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The SentencePiece model in the folder that the environment names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A vocabulary file, by default the SentencePiece model, in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def in_fold(modulus: int, remainder: int) -> Column:
@@ -115,3 +119,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measures of every document and whether the rules keep it."""
     return quality_rules.apply_rules(_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove at each step of every order, per source."""
+    return filter_audit.audit_filters(filter_audit.failure_cells(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1,024 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path(BYTE_VOCABULARY))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents with their near words, usual form and root."""
+    return spelling.spelling_variants(_table(spark, data_dir, "documents"))
