@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm import textbytes as tb
+from fareline.session import run_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -152,6 +154,20 @@ def _cut_rows(length: int):
     return work
 
 
+def bucketed_texts(docs: DataFrame) -> DataFrame:
+    """The documents, stored in the shared folder in buckets of ``doc_id``.
+
+    Joins on ``doc_id`` then read the texts where they lie: only the other side is shuffled.
+    """
+    spark = docs.sparkSession
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"texts_{uuid.uuid4().hex}"
+    stored = docs.repartition(buckets, "doc_id").write.option("path", run_dir(spark, "texts")).option("compression", "zstd")
+    stored.bucketBy(buckets, "doc_id").saveAsTable(name)
+    texts = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # Only the name: the files of a table with a path stay.
+    return texts
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
@@ -168,7 +184,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs),
     ``kept_sha256`` and ``kept`` (the remaining bytes; null if none or all were removed).
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = bucketed_texts(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     digests = docs.mapInArrow(_each_chunk(_digests, ["doc_id", "n_bytes", "sha"]), "doc_id long, n_bytes long, sha string").checkpoint()
     classes = digests.where(F.col("n_bytes") >= length).groupBy("sha").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).checkpoint()
 
