@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def regression_metrics(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: ``row_count``, ``rmse``, ``mae`` and ``r2`` = 1 - SSE / SST (null when SST is 0).
+def regression_metrics(
+    predictions: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
+    """One row, or one per group of ``by``: ``row_count``, ``rmse``, ``mae`` and ``r2`` = 1 - SSE / SST (null when SST is 0).
 
     Equal to Spark's ``RegressionEvaluator`` but in a single pass.
     """
     err = F.col(label) - F.col(prediction)
-    one = predictions.agg(
+    one = predictions.groupBy(*by).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.avg(err * err).alias("_mse"),
         F.avg(F.abs(err)).alias("mae"),
@@ -20,6 +24,7 @@ def regression_metrics(predictions: DataFrame, label: str = "label", prediction:
         (F.var_pop(label) * F.count(F.lit(1))).alias("_sst"),
     )
     return one.select(
+        *by,
         "row_count",
         F.sqrt("_mse").alias("rmse"),
         "mae",

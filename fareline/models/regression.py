@@ -16,7 +16,12 @@ from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import (
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.models.metrics import regression_metrics
@@ -45,6 +50,14 @@ def fit_fare_regression(
     return lr.fit(assemble_features(train, features))
 
 
+def fit_fare_trees(
+    train: DataFrame, features: Sequence[str] = FARE_FEATURES, trees: int = 20, depth: int = 8, seed: int = 42
+) -> RandomForestRegressionModel:
+    """A random forest of regression trees; each level of all trees is one pass over the rows."""
+    forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed)
+    return forest.fit(assemble_features(train, features))
+
+
 def predict(model, df: DataFrame, features: Sequence[str] = FARE_FEATURES) -> DataFrame:
     """Append ``prediction`` using a fitted model (assembling features when needed)."""
     if isinstance(model, PipelineModel):

@@ -11,11 +11,13 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareline.functions import features as fx
 from fareline.models import backtest, classification, metrics, network, prepare, regression
 from fareline.operators import cleaning, demand, quality, reports, sampling, screening, sketches
 from fareline.schema import (
@@ -29,8 +31,9 @@ from fareline.schema import (
     TRIP_ID,
     Bound,
 )
-from fareline.session import spread
+from fareline.session import shared_dir, spread
 from fareline.sources import sinks
+from fareline.sources.trips import read_clean
 
 
 @dataclass
@@ -141,6 +144,37 @@ def run_screening(raw: DataFrame, out_dir: str, rules: Mapping[str, Bound] = DEF
     return JobResult(tables["quarantined"].select(TRIP_ID, "reasons", screening.ORIGINAL), tables, paths)
 
 
+def refresh_clean(raw: DataFrame, path: str, rules: Mapping[str, Bound] = DEFAULT_RULES) -> list[int]:
+    """Bring newly received raw trips into the clean table stored by month at ``path``.
+
+    A stored trip with the same trip_id is replaced, also if its month has changed. Only months
+    in which something changes are rewritten; they are returned. Delivering the same trips
+    again therefore writes nothing.
+    """
+    spark = raw.sparkSession
+    shared_dir(spark)
+    clean = cleaning.clean_trips(raw, rules)
+    try:
+        stored = read_clean(spark, path)
+    except FileNotFoundError:
+        sinks.write_partitioned(clean, path)
+        return [r[0] for r in read_clean(spark, path, ["pickup_month"]).distinct().orderBy("pickup_month").collect()]
+    old, new = stored.alias("old"), clean.alias("new")
+    same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in clean.columns])
+    changed = new.join(old, same, "left_anti").checkpoint()
+    replaced = stored.join(changed.select(TRIP_ID), TRIP_ID, "left_semi").select("pickup_month")
+    months = sorted(r[0] for r in changed.select("pickup_month").union(replaced).distinct().collect())
+    if not months:
+        return months
+    kept = stored.where(F.col("pickup_month").isin(months)).join(changed.select(TRIP_ID), TRIP_ID, "left_anti")
+    table = kept.unionByName(changed).checkpoint()
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month").parquet(path)
+    left = {r[0] for r in table.select("pickup_month").distinct().collect()}
+    for month in set(months) - left:
+        table.where("false").drop("pickup_month").write.mode("overwrite").parquet(f"{path}/pickup_month={month}")
+    return months
+
+
 # -- demand and periods -------------------------------------------------------
 
 
@@ -465,3 +499,35 @@ def run_network(
         {"metrics": f"{out_dir}/metrics", "training_rows": rows_path, "predictions": predictions_path},
         model=model,
     )
+
+
+def run_model_comparison(clean: DataFrame, out_dir: str, epochs: int = 1, trees: int = 20, depth: int = 8) -> JobResult:
+    """Fit every kind of fare model on the same trips and rank them by their error on the same test trips.
+
+    Every fifth row in trip_id order is test, for the network's job too. ``mean`` predicts the
+    training rows' mean fare, ``tariff`` the quoted fare; ``trees`` is a random forest.
+    """
+    spark = clean.sparkSession
+    split = sampling.modulo_split(prepare.fare_model_frame(clean), [TRIP_ID], 5)
+    train, test = (split.where(F.col("split") == name).select(TRIP_ID, *FARE_FEATURES, "label") for name in ("train", "test"))
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        mean = train.agg(F.avg("label")).first()[0]
+        ridge = regression.fit_fare_regression(train)
+        forest = regression.fit_fare_trees(train, trees=trees, depth=depth)
+    finally:
+        train.unpersist()
+    minutes = fx.estimated_duration("trip_distance", "pickup_hour")
+    predicted = {
+        "mean": test.withColumn("prediction", F.lit(mean)),
+        "tariff": test.withColumn("prediction", fx.estimated_fare("trip_distance", minutes, "is_weekend")),
+        "ridge": regression.predict(ridge, test),
+        "trees": regression.predict(forest, test),
+        "network": run_network(clean, f"{out_dir}/network", epochs=epochs).outputs["predictions"],
+    }
+    named = [df.select(F.lit(name).alias("model"), "label", F.col("prediction").cast("double")) for name, df in predicted.items()]
+    scores = metrics.regression_metrics(reduce(DataFrame.unionByName, named), by=["model"]).withColumnRenamed("row_count", "test_rows")
+    ranked = scores.withColumn("model_rank", F.row_number().over(Window.orderBy("rmse", "model")))
+    path = f"{out_dir}/metrics"
+    sinks.write_metrics(ranked, path)
+    return JobResult(sinks.read_metrics(spark, path, ranked.schema), paths={"metrics": path})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import features as fx
 from fareline.models import classification, metrics, prepare, regression
-from fareline.operators import cleaning, quality, reports, routes, sampling, sql
+from fareline.operators import cleaning, drift, quality, reports, routes, sampling, sql
 from fareline.plans import jobs
 from fareline.schema import BUCKET_TARGET, FARE_FEATURES, TRIP_ID
 from fareline.session import output_dir, run_dir, spread
@@ -155,6 +155,13 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_quality_profile(raw_trips(spark, data_dir))
 
 
+def event_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the trip events lies from the fare model's training rows."""
+    events = spark.read.parquet(trip_table_path(data_dir, "trip_events"))
+    shared = [c for c in FARE_FEATURES if c in events.columns]
+    return drift.feature_drift(fare_model_frame(spark, data_dir), events, shared)
+
+
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and floored population deviation of the fare inputs and label."""
     return quality.feature_stats(fare_model_frame(spark, data_dir), [*FARE_FEATURES, "label"])
@@ -377,6 +384,25 @@ def screen_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_screening(raw_trips(spark, data_dir), output_dir(spark, "screen_raw_trips", data_dir)).result
 
 
+def refresh_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table by month after two deliveries, the second of them received twice.
+
+    The first delivery holds the trips up to the median trip_id."""
+    raw = raw_trips(spark, data_dir)
+    path = f"{run_dir(spark, 'refresh_clean_trips')}/clean_trips"
+    ranked = sampling.with_position(raw.select(TRIP_ID), [TRIP_ID])
+    middle = ranked.where(F.col("position") == F.lit((raw.count() - 1) // 2)).first()
+    first = F.col(TRIP_ID) <= F.lit(middle[TRIP_ID] if middle else 0)
+    for delivery in (first, ~first, ~first):
+        jobs.refresh_clean(raw.where(delivery), path)
+    return (
+        read_clean(spark, path, [TRIP_ID, "pickup_month"])
+        .groupBy("pickup_month")
+        .agg(F.count(F.lit(1)).alias("trip_count"), F.count_if(first).alias("first_count"), F.count_if(~first).alias("added_count"))
+        .orderBy("pickup_month")
+    )
+
+
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand per zone expected for the coming week, beside what happened."""
     zones = spark.read.parquet(trip_table_path(data_dir, "taxi_zones"))
@@ -393,6 +419,11 @@ def monthly_fare_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_monthly_backtest(clean(spark, data_dir), run_dir(spark, "monthly_fare_backtest")).result
 
 
+def fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kind of fare model scored on the same test trips and ranked."""
+    return jobs.run_model_comparison(clean(spark, data_dir), run_dir(spark, "fare_model_comparison")).result
+
+
 def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge regressor and bucket classifier on all model rows; one metrics record."""
     return jobs.run_baseline_models(clean(spark, data_dir), run_dir(spark, "baseline_models"), 1.0).result
