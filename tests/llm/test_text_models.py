@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from fareline.llm import main_text, queries, toxicity
@@ -86,3 +88,19 @@ def test_texts_that_all_pages_share_are_no_article(spark):
 def test_copies_of_an_article_are_no_template(spark):
     part = "<article><h1>Title</h1><p>First part</p><p>Second part</p></article><div class='ad'>Buy %d</div>"
     assert extracted(spark, [PAGE % (part % i) for i in range(4)]) == ["Title\n\nFirst part\n\nSecond part"] * 4
+
+
+def test_headings_that_return_on_every_page_stay(spark):
+    part = "<article><p>Follow us</p><h1>Dish %d</h1><h2>Ingredients</h2><p>Much of %d</p><h2>Method</h2><p>Stir %d times</p><p>Follow us</p></article>"
+    expected = [f"Dish {i}\n\nIngredients\n\nMuch of {i}\n\nMethod\n\nStir {i} times" for i in range(4)]
+    assert extracted(spark, [PAGE % (part % (i, i, i)) for i in range(4)]) == expected
+
+
+def test_odd_pages_take_linear_time():
+    """Made-up pages of tags that never close; reading them took minutes when time grew with the square."""
+    began = time.monotonic()
+    for odd in ("<div>x", "<a ", '<a "', "<!", "<!--", "<div>", "<p x='<b>", "</p>"):
+        page = main_text.read_page(odd * (100_000 // len(odd)) + "<p>end</p>")
+        main_text.article_text(page, frozenset())
+    assert time.monotonic() - began < 20
+    assert main_text.article_text(main_text.read_page("<p>a<p class='x>b</p><p>c</p>"), frozenset()) == "a\n\nb\n\nc"
