@@ -1,12 +1,13 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, redact, encode.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame. :func:`run` stores the
-result of every stage in the shared folder and reads it back, so a lost executor or a failed
-stage costs that stage only.
+result of every stage in the shared folder and reads it back, so a lost executor costs that
+stage's work at most, and a failed run can go on after its last complete stage.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,12 +54,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the last stage's result."""
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table and return the last stage's result.
+
+    Every stage is stored under ``folder``, by default a new one in the shared folder. Given
+    the folder of a run that failed, the stages that it completed are read, not repeated.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    folder = session.run_dir(spark, "corpus")
+    folder = folder or session.run_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
-        stage(spark, docs, data_dir).write.parquet(path)
+        if not _stored(spark, path):
+            stage(spark, docs, data_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def _stored(spark: SparkSession, path: str) -> bool:
+    """Whether a stage's result is complete: files appear under their names only at its end."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True

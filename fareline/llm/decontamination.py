@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.session import run_dir
+
 BLOCK_BITS = 4
 BLOCKS = 32
 #: Two 64-bit fingerprints in 32 blocks: any two that differ in fewer bits than there are
@@ -66,10 +68,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other
     columns are ignored. A passage is a window of as many words as the item has. Only
     windows that line up a ``width``-word shingle of the document with the same one of the
-    item are fingerprinted: one that shares none has similarity 0. A window goes on to
-    the exact comparison if its fingerprint is within 31 of 128 bits of the item's, found
-    over equal blocks; it is a leak if the weighted similarity of the two shingle lists is
-    ``similarity`` or more. Items of fewer than ``width`` words are one shingle, which is looked
+    item are fingerprinted: one that shares none has similarity 0. Windows whose fingerprint is
+    within 31 of 128 bits of the item's, found over equal blocks, are compared exactly; where
+    none of them is a leak, the document's other windows for the item are too. A window is a
+    leak if the weighted similarity of the two shingle lists is ``similarity`` or more. Items of fewer than ``width`` words are one shingle, which is looked
     for among the document's runs of that length. Null and empty texts match nothing, equal
     items each match.
 
@@ -96,6 +98,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity
         .select("doc_id", "item_id", "n", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("word_start"))
         .distinct()
     )
+    # Stored, so that Spark knows their size: few windows are broadcast and no text is shuffled.
+    path = run_dir(docs.sparkSession, "windows")
+    windows.write.parquet(path)
+    windows = docs.sparkSession.read.parquet(path)
     near = (
         words.join(windows, "doc_id")
         .select("doc_id", "item_id", "word_start", F.expr("slice(words, word_start + 1, n)").alias("window"))
@@ -107,14 +113,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity
     right = items.select("item_id", F.col("print_a").alias("item_a"), F.col("print_b").alias("item_b"), F.explode(_blocks()).alias("block"))
     distance = F.bit_count(F.col("print_a").bitwiseXOR(F.col("item_a"))) + F.bit_count(F.col("print_b").bitwiseXOR(F.col("item_b")))
     close = left.join(right, ["item_id", "block"]).where(distance <= RADIUS).select("doc_id", "item_id", "word_start").distinct()
-    compared = (
-        near.select("doc_id", "item_id", "word_start", "own")
-        .join(close, ["doc_id", "item_id", "word_start"])
-        .join(items.select("item_id", "item_shingles"), "item_id")
-        .withColumn("similarity", _overlap("own", "item_shingles"))
-        .where(F.col("similarity") >= similarity)
-    )
+    contents = items.select("item_id", "item_shingles")
+
+    def compared(windows: DataFrame) -> DataFrame:
+        exact = windows.select("doc_id", "item_id", "word_start", "own").join(contents, "item_id")
+        exact = exact.withColumn("similarity", _overlap("own", "item_shingles")).where(F.col("similarity") >= similarity)
+        return exact.select("doc_id", "item_id", "word_start", "similarity")
+
+    pair = ["doc_id", "item_id"]
+    first = compared(near.join(close, [*pair, "word_start"])).checkpoint()
+    rest = compared(near.join(first.select(*pair).distinct(), pair, "left_anti"))
     best = F.max(F.struct("similarity", (-F.col("word_start")).alias("s"))).alias("best")
-    return compared.groupBy("doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", (-F.col("best.s")).alias("word_start"), "best.similarity"
-    )
+    return first.unionByName(rest).groupBy(*pair).agg(best).select(*pair, (-F.col("best.s")).alias("word_start"), "best.similarity")
