@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.cleaning import clean_condition, select_trip_columns
 from fareline.schema import DEFAULT_RULES, RANGE_COLUMNS, REQUIRED_COLUMNS, Bound
-from fareline.sources.trips import file_name_column, input_file_names
+from fareline.sources.trips import FILE_NAME, file_name_column, input_file_names
 
 VARIANCE_FLOOR = 1e-12
 
@@ -102,9 +102,10 @@ def retention_by_file(raw: DataFrame, rules: Mapping[str, Bound] = DEFAULT_RULES
     """
     select_trip_columns(raw)
     spark = raw.sparkSession
-    counts = raw.groupBy(file_name_column().alias("file_name")).agg(
+    counts = raw.groupBy(F.col(FILE_NAME).alias("file_name")).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_if(clean_condition(raw, rules)).alias("clean_rows")
     )
+    counts = counts.withColumn("file_name", file_name_column("file_name"))
     names = input_file_names(raw)
     files = spark.createDataFrame([(n,) for n in names], "file_name string")
     return (

@@ -38,9 +38,12 @@ def read_trips(
         raise
 
 
-def file_name_column() -> Column:
-    """Base name of each row's input file as it is on storage; Spark gives it percent-encoded."""
-    return F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+FILE_NAME = "_metadata.file_name"
+
+
+def file_name_column(encoded: str = FILE_NAME) -> Column:
+    """Base name of an input file as it is on storage; Spark gives it percent-encoded."""
+    return F.url_decode(F.regexp_replace(F.col(encoded), r"\+", "%2B"))
 
 
 def input_file_names(df: DataFrame) -> list[str]:
