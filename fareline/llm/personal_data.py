@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.session import shared_dir
+
 KINDS = ("email", "ip", "card", "phone")
 
 #: What always counts, given that the check below holds. Possessive repeats match what
@@ -18,11 +20,14 @@ BASE = {
     "card": r"(?:\G|(?<![0-9])(?<![0-9][\x20-]))[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Looser forms of the same kinds, which the trees decide on.
+#: Generous forms of the same kinds; most of what they match is something else, and the trees decide.
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?[\[(](?:at|AT)[\])]\x20?[A-Za-z0-9-]{1,64}+(?:(?:\.|\x20?[\[(](?:dot|DOT)[\])]\x20?)[A-Za-z0-9-]{1,64}+)++",
-    "card": r"(?<![0-9A-Za-z.+-])[0-9]{4}[\x20.-][0-9]{4}[\x20.-][0-9]{4}[\x20.-][0-9]{1,7}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z.+-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z])",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+(?:\x20?[\[({](?:at|AT)[\])}]\x20?|\x20(?:at|AT|@)\x20)[A-Za-z0-9-]{1,64}+"
+    r"(?:(?:\x20?[\[({](?:dot|DOT)[\])}]\x20?|\x20(?:dot|DOT)\x20|\.)[A-Za-z0-9-]{1,64}+)++",
+    "ip": r"(?<![0-9A-Za-z.:])(?:(?:[0-9]{1,3}(?:\x20?[\[(]\.[\])]\x20?|\x20\.\x20)){3}[0-9]{1,3}"
+    r"|(?:[0-9A-Fa-f]{1,4}:{1,2}){3,7}[0-9A-Fa-f]{1,4})(?![0-9A-Za-z:])",
+    "card": r"(?<![0-9A-Za-z.+-])[0-9]{4}(?:[\x20./_-]{1,3}[0-9]{3,6}){2,4}(?![0-9A-Za-z])",
+    "phone": r"(?<![0-9A-Za-z.+#/-])(?:0[0-9]{8,12}|(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20./-]{1,2}[0-9]{2,8}){1,5})(?![0-9A-Za-z])",
 }
 #: A text without this character holds no span of the kind; saves the pattern search.
 SIGN = {"email": "@", "phone": "+"}
@@ -88,19 +93,47 @@ def candidates(docs: DataFrame) -> DataFrame:
     )
 
 
+GROUPS = "split(x.value, '[^0-9A-Za-z]+')"
+#: Words before a span that speak for personal data, and those that number something else.
+CONTACT_WORDS = "mail email phone tel telefon call fax mobile handy card karte visa contact kontakt correo llame appelez carte tarjeta address".split()
+COUNTER_WORDS = "no nr id isbn order version ref part item invoice serial page seite on since date total rechnung facture pedido score room look".split()
 #: Small whole-numbered features of a candidate ``x``: its form and the text before it.
 FEATURES = {
     "kind": "x.kind",
     "digits": f"least(20, length({_digits('x.value')}))",
-    "groups": "least(6, size(split(x.value, '[^0-9A-Za-z]+')))",
-    "brackets": "cast(x.value rlike '[()]' as int)",
+    "groups": f"least(9, size({GROUPS}))",
+    "longest": f"least(12, array_max(transform({GROUPS}, g -> length(g))))",
+    "brackets": r"cast(x.value rlike r'[\[({]' as int)",
     "luhn": f"cast({luhn('x.value')} as int)",
-    "named": "cast(lower(x.before) rlike '(mail|phone|tel|call|fax|mobile|card|visa|contact)[^a-z]*$' as int)",
-    "numbered": "cast(lower(x.before) rlike '(no|id|isbn|order|version|ref|part|item|#)[^a-z]*$' as int)",
-    "joined": "cast(x.before rlike '[^ (\\\\n]$' as int)",
+    "zero": r"cast(x.value rlike r'^\(?0' as int)",
+    "dated": r"cast(x.value rlike r'^(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}|(?:19|20)[0-9]{2}[\x20./-]+[0-9]{2,4}.*)$' as int)",
+    "domain": r"cast(lower(x.value) rlike r'(?:\.|dot[\])}]?\x20?)(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it)$' as int)",
+    "named": f"cast(lower(x.before) rlike '(?:^|[^a-z])(?:{'|'.join(CONTACT_WORDS)})[^a-z]*$' as int)",
+    "numbered": f"cast(lower(x.before) rlike '(?:^|[^a-z])(?:{'|'.join(COUNTER_WORDS)})[^a-z]*$' as int)",
+}
+#: Forms of made-up spans that teach the trees: ``#`` is a digit, ``?`` a letter, ``%`` a hexadecimal digit.
+FORMS = {
+    "email": [
+        "?????.????? at ?????? dot com", "????## [at] ?????? [dot] org", "?????(at)???????.de", "??????? @ ??????.fr", "?????? at ?????.net",
+        "????-??? AT ?????? DOT COM", "??_????? (at) ???? (dot) co (dot) uk",
+    ],
+    "ip": ["1##[.]1##[.]#[.]##", "1## . 1## . ## . #", "2001:0db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2001:db8::%%%%:%%%%", "fe80::%%%%:%%%%:%%%%:%%%%"],
+    "card": ["####.####.####.####", "#### / #### / #### / ####", "####_####_####_####", "3###.######.#####"],
+    "phone": [
+        "(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "0### ######", "0##/#######", "00## ### ######", "0# ## ## ## ##",
+        "0##########", "9## ### ###",
+    ],
 }
-ROUNDS = 30
+#: Forms that the patterns take for personal data although they are dates, numbers, times or plain words.
+OTHER_FORMS = [
+    "20##-0#-1#", "1#.0#.20##", "0#/2#/20##", "19##-20##", "20##/##", "## ###", "### ###", "1## ### ###", "978-#-##-######-#", "##.##.##-##", "###-#####",
+    "1#:##:##:##", "%%:%%:%%:%%:%%:%%", "####.####.####.####", "#### #### #### ####", "####-####-####", "##.##", "###.##", "#### ####",
+    "?????? at ??????? dot ?????", "?? at ????.???????", "????? at ???.???", "????? @ ##.##",
+]
+ROUNDS = 60
 RATE = 0.3
+#: Made-up spans that the trees are fitted to.
+EXAMPLES = 12_000
 
 
 @dataclass(frozen=True)
@@ -130,34 +163,90 @@ class SpanModel:
     thresholds: tuple[float, ...]
 
 
+def made_up_spans(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
+    """``count`` invented texts, each with one span whose nature is known.
+
+    Half of the spans are personal data in a loose form, half are something else that looks
+    like it. A fitting word stands before two in five, any word before the others. Cards have a
+    valid Luhn sum and other numbers don't. Returns ``doc_id``, ``text``, ``start``, ``stop``
+    and ``kind`` (null: no personal data). The same seed gives the same texts.
+    """
+
+    def draw(salt: int | str, size: int | str) -> str:
+        return f"cast(pmod(xxhash64(id, {seed}, {salt}), {size}) as int)"
+
+    def pick(salt: int, values: list[str]) -> str:
+        return f"get(array({', '.join(map(repr, values))}), {draw(salt, len(values))})"
+
+    def fill(form: str) -> str:
+        """SQL: the form with its marks replaced by drawn characters."""
+        marks = {"#": "0123456789", "?": "abcdefghijklmnopqrstuvwxyz", "%": "0123456789abcdef"}
+        cases = " ".join(f"when '{m}' then substr('{chars}', 1 + {draw('i', len(chars))}, 1)" for m, chars in marks.items())
+        return f"array_join(transform(sequence(1, length({form})), i -> case substr({form}, i, 1) {cases} else substr({form}, i, 1) end), '')"
+
+    kinds = " ".join(f"when {k} then {pick(-2, FORMS[kind])}" for k, kind in enumerate(KINDS))
+    last = "filter(transform(sequence(0, 9), n -> concat(left(value, length(value) - 1), n)), v -> {} " + luhn("v") + ")[0]"
+    word = fill("left('????????', 3 + " + draw(-3, 6) + ")")
+    counter, contact = pick(-6, COUNTER_WORDS), pick(-6, CONTACT_WORDS)
+    numbered = "kind is null and form like '####%####'"
+    drawn = (
+        spark.range(count)
+        .withColumn("kind", F.expr(f"if({draw(-1, 2)} = 0, {draw(-4, len(KINDS))}, null)"))
+        .withColumn("form", F.expr(f"case kind {kinds} else {pick(-2, OTHER_FORMS)} end"))
+        .withColumn("value", F.expr(fill("form")))
+        .withColumn("value", F.expr(f"case when kind = 2 then {last.format('')} when {numbered} then {last.format('not')} else value end"))
+        .withColumn("word", F.expr(f"case when {draw(-5, 5)} > 1 then {word} when kind is null then {counter} else {contact} end"))
+    )
+    start = F.length("word") + 6
+    return drawn.select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.lit("Then "), "word", F.lit(" "), "value", F.lit(" and so on")).alias("text"),
+        start.alias("start"),
+        (start + F.length("value")).alias("stop"),
+        "kind",
+    )
+
+
 def _best_split(rows: list[tuple[dict[str, int], float, float]]) -> tuple[str, int]:
     """The split of (features, gradient, weight) rows that gains most."""
     best, chosen = -1.0, ("kind", 0)
+    whole = (sum(g for _, g, _ in rows), sum(w for _, _, w in rows))
     for name in FEATURES:
-        for cut in sorted({f[name] for f, _, _ in rows}):
-            gain = 0.0
-            for side in (False, True):
-                own = [(g, w) for f, g, w in rows if (f[name] > cut) == side]
-                gain += sum(g for g, _ in own) ** 2 / (sum(w for _, w in own) + 1.0)
+        sums: dict[int, tuple[float, float]] = {}
+        for f, g, w in rows:
+            gradient, weight = sums.get(f[name], (0.0, 0.0))
+            sums[f[name]] = (gradient + g, weight + w)
+        low = (0.0, 0.0)
+        for cut in sorted(sums):
+            low = (low[0] + sums[cut][0], low[1] + sums[cut][1])
+            gain = low[0] ** 2 / (low[1] + 1.0) + (whole[0] - low[0]) ** 2 / (max(whole[1] - low[1], 0.0) + 1.0)
             if gain > best + 1e-12:
                 best, chosen = gain, (name, cut)
     return chosen
 
 
-def fit_spans(spans: DataFrame, precision: float = 0.9) -> SpanModel:
-    """Boost trees on the candidates of a corpus, with the base checks as teacher.
+def fit_spans(examples: DataFrame, precision: float = 0.95) -> SpanModel:
+    """Boost trees on the loose candidates of texts whose personal data is known.
 
-    Spans that pass the checks are examples; numbers of the base forms that fail them are
-    counterexamples. All candidates count: they are summed over equal features first, and
-    features have few values, so the sums that reach the driver are bounded. A kind's
-    threshold is the lowest score above which ``precision`` of the examples are real.
+    ``examples`` is like the result of :func:`made_up_spans`. A candidate is real if it is the
+    known span, of the same kind. Pass a bounded number of examples: the driver receives one sum
+    for each combination of features. Trees learn from two thirds of them. The other third sets
+    the threshold of each kind: the lowest score from which ``precision`` of the candidates are
+    real.
     """
-    columns = [F.expr(e).cast("int").alias(n) for n, e in FEATURES.items()]
-    tuples = spans.select(F.explode("taught").alias("x")).select(*columns, F.col("x.base").cast("int").alias("label"))
-    sums = tuples.groupBy(*FEATURES).agg(F.sum("label").alias("real"), F.count("*").alias("all")).collect()
-    rows = [({n: r[n] for n in FEATURES}, float(r["real"]), float(r["all"])) for r in sorted(sums)]
+    real = "x.kind <=> row.kind and x.start = row.start and x.stop = row.stop"
+    features = [F.expr(e).cast("int").alias(n) for n, e in FEATURES.items()]
+    # Stored before they are used in many expressions, each of which would make them anew.
+    shared_dir(examples.sparkSession)
+    spans = candidates(examples.checkpoint()).select("row", F.explode("loose").alias("x")).checkpoint()
+    tuples = spans.select(*features, F.expr("row.doc_id % 3 = 0").alias("tested"), F.expr(real).cast("int").alias("label"))
+    sums = tuples.groupBy(*FEATURES, "tested").agg(F.sum("label").alias("real"), F.count("*").alias("all")).collect()
+    parts: dict[bool, list[tuple[dict[str, int], float, float]]] = {False: [], True: []}
+    for r in sorted(sums):
+        parts[r["tested"]].append(({n: r[n] for n in FEATURES}, float(r["real"]), float(r["all"])))
+    rows = parts[False]
     scores = [0.0] * len(rows)
-    trees = []
+    trees: list[Tree] = []
     for _ in range(ROUNDS if rows else 0):
         chance = [1 / (1 + math.exp(-s)) for s in scores]
         graded = [(f, real - n * p, n * p * (1 - p)) for (f, real, n), p in zip(rows, chance, strict=True)]
@@ -173,30 +262,34 @@ def fit_spans(spans: DataFrame, precision: float = 0.9) -> SpanModel:
         scores = [s + trees[-1].value(f) for s, (f, _, _) in zip(scores, rows, strict=True)]
     thresholds = []
     for kind in range(len(KINDS)):
-        own = sorted((score, r, n) for score, (f, r, n) in zip(scores, rows, strict=True) if f["kind"] == kind)
-        kept = [i for i in range(len(own)) if sum(r for _, r, _ in own[i:]) >= precision * sum(n for _, _, n in own[i:])]
-        below = own[kept[0] - 1][0] if kept and kept[0] else 0.0
-        thresholds.append(max(below, 0.0) if kept else 1e9)
+        own = sorted(((sum(t.value(f) for t in trees), r, n) for f, r, n in parts[True] if f["kind"] == kind), reverse=True)
+        least, hits, taken = math.inf, 0.0, 0.0
+        for place, (score, r, n) in enumerate(own):
+            hits, taken = hits + r, taken + n
+            if hits >= precision * taken and own[place + 1 : place + 2] != own[place : place + 1]:
+                least = score
+        thresholds.append(least if least < math.inf else 1e9)
     return SpanModel(tuple(trees), tuple(thresholds))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Emails, IP addresses, card and phone numbers in every text.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are kept, null texts count as empty. Base spans always stay; looser candidates are added where trees fitted to this
-    corpus score them above their kind's threshold. Returns ``doc_id``, ``row`` (all
-    given columns), ``body`` (the text), ``sure`` and ``added``: arrays of spans with ``start`` and ``stop`` (code points, end
-    exclusive), ``kind`` (place in :data:`KINDS`) and ``value``.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are kept, null texts count as empty.
+    Base spans always stay. Looser candidates, such as ``name at host dot com`` or a phone number
+    without a country, are added where the trees score them at their kind's threshold or above.
+    Without a ``model``, trees are fitted to :data:`EXAMPLES` made-up spans.
+
+    Returns ``doc_id``, ``row`` (all given columns), ``body`` (the text), ``sure`` and
+    ``added``: arrays of spans with ``start`` and ``stop`` (code points, end exclusive),
+    ``kind`` (place in :data:`KINDS`) and ``value``.
     """
-    found = candidates(docs)
-    failed = [f"filter({_spans(k, BASE[k], False)}, x -> not {base_check(k, 'x.value')})" for k in ("ip", "card", "phone")]
-    taught = found.select(F.concat("sure", F.expr(f"concat({', '.join(failed)})")).alias("taught")).where("size(taught) > 0")
-    model = fit_spans(taught)
+    model = model or fit_spans(made_up_spans(docs.sparkSession, EXAMPLES))
     form = f"named_struct({', '.join(f'{n!r}, {e}' for n, e in FEATURES.items())})"
     total = " + ".join(t.sql() for t in model.trees) or "0D"
     least = f"get(array({', '.join(f'{t!r}D' for t in model.thresholds)}), x.kind)"
-    added = F.expr(f"filter(loose, x -> transform(array({form}), f -> {total})[0] > {least})")
-    return found.withColumn("added", added).drop("loose")
+    added = F.expr(f"filter(loose, x -> transform(array({form}), f -> {total})[0] >= {least} - 1e-9D)")
+    return candidates(docs).withColumn("added", added).drop("loose")
 
 
 def _listed(spans: str) -> str:

@@ -197,3 +197,29 @@ def test_personal_data_spans(spark):
     clean = rows(personal_data.redact(found))
     assert clean[2].text is None and clean[3].text == "" and clean[1].row == "r"
     assert clean[1].text.startswith("[EMAIL][EMAIL] x@[EMAIL] [IP].[IP]")
+
+
+def test_loose_spans_are_judged_by_form_and_context(spark):
+    """All addresses and numbers are made up for the test."""
+    real = {
+        1: ("write to jane.doe at example dot com today", "email", "jane.doe at example dot com"),
+        2: ("call (212) 555-0199 now", "phone", "(212) 555-0199"),
+        3: ("host 10[.]20[.]30[.]40 is up", "ip", "10[.]20[.]30[.]40"),
+        4: ("card 4111.1111.1111.1111 expired", "card", "4111.1111.1111.1111"),
+    }
+    others = ["on 2025-03-14 we met", "we look at these dot patterns", "part 123-45678 of it", "years 1990-2005 and on", "a price @ 5.99 each", "id 12:30:45:10 of it"]
+    texts = [(i, t) for i, (t, _, _) in real.items()] + [(10 + i, t) for i, t in enumerate(others)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = rows(personal_data.span_lists(personal_data.find_personal_data(docs)))
+    expected = {i: f"{kind}:{t.index(value)}:{t.index(value) + len(value)}" for i, (t, kind, value) in real.items()}
+    assert {i: r.spans for i, r in found.items()} == {i: expected.get(i, "") for i, _ in texts}
+    assert all(r.base_spans == "" for r in found.values())
+
+
+def test_added_spans_are_precise_and_complete(spark):
+    """On made-up spans that the trees have not seen."""
+    examples = personal_data.made_up_spans(spark, 3000, seed=9)
+    found = personal_data.find_personal_data(examples).selectExpr("row.kind", "row.start", "row.stop", "added").collect()
+    given = {(n, r.kind, r.start, r.stop) for n, r in enumerate(found) if r.kind is not None}
+    added = {(n, x.kind, x.start, x.stop) for n, r in enumerate(found) for x in r.added}
+    assert len(given & added) >= 0.93 * len(added) and len(given & added) >= 0.93 * len(given)
