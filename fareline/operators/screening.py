@@ -14,21 +14,42 @@ from fareline.schema import DEFAULT_RULES, REQUIRED_COLUMNS, TRIP_ID, Bound
 
 REPEATED = "repeated"
 ORIGINAL = "original_trip_id"
+FINGERPRINT = "_fingerprint"
 
 
-def repeated_trips(raw: DataFrame, key: str = TRIP_ID) -> DataFrame:
+def _fingerprinted(raw: DataFrame, key: str) -> DataFrame:
+    return raw.withColumn(FINGERPRINT, F.xxhash64(*[c for c in raw.columns if c != key]))
+
+
+def shared_fingerprints(raw: DataFrame, key: str = TRIP_ID) -> DataFrame:
+    """The fingerprints that trips with different keys have in common.
+
+    A fingerprint is a hash of every column but the key, so trips that repeat each other share
+    one. Only keys and fingerprints are grouped, never whole trips, which keeps the groups that
+    a task holds in memory small. The partial aggregate in every task turns a record sent a
+    million times into a few rows before they are shuffled.
+    """
+    groups = _fingerprinted(raw, key).groupBy(FINGERPRINT).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    return groups.where("_first < _last").select(FINGERPRINT)
+
+
+def repeated_trips(raw: DataFrame, key: str = TRIP_ID, shared: DataFrame | None = None) -> DataFrame:
     """Trips that equal an earlier one in every column but the key.
 
     Nulls equal nulls and NaN equals NaN; texts are compared as stored. Returns the key of
-    each repeat and :data:`ORIGINAL`, the lowest key among its equals. The groups are formed
-    by a partial aggregate in every task, so a record sent a million times is a few rows
-    when it is shuffled; only groups of two or more meet the trips again.
+    each repeat and :data:`ORIGINAL`, the lowest key among its equals. Trips are compared in
+    full, but only those whose fingerprint is in ``shared``, by default the result of
+    :func:`shared_fingerprints`. Stored before, its size is known, so that a small one is sent
+    to the trips and the trips stay where they are.
     """
     columns = [c for c in raw.columns if c != key]
-    groups = raw.groupBy(*columns).agg(F.min(key).alias(ORIGINAL), F.count(F.lit(1)).alias("_copies"))
+    shared = shared_fingerprints(raw, key) if shared is None else shared
+    # Without the fingerprint the join below is quick to plan: Spark would rewrite its hash for every pair of equal columns.
+    likely = _fingerprinted(raw, key).join(shared, FINGERPRINT, "left_semi").drop(FINGERPRINT)
+    groups = likely.groupBy(*columns).agg(F.min(key).alias(ORIGINAL), F.count(F.lit(1)).alias("_copies"))
     groups = groups.where("_copies > 1").select(ORIGINAL, *[F.col(c).alias(f"_same_{c}") for c in columns])
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_same_{c}")) for c in columns])
-    return raw.join(groups, same).where(F.col(key) > F.col(ORIGINAL)).select(key, ORIGINAL)
+    return likely.join(groups, same).where(F.col(key) > F.col(ORIGINAL)).select(key, ORIGINAL)
 
 
 def refusal_reasons(

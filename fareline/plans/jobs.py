@@ -129,14 +129,16 @@ def materialize_clean(
 def run_screening(raw: DataFrame, out_dir: str, rules: Mapping[str, Bound] = DEFAULT_RULES) -> JobResult:
     """Divide raw trips into accepted and quarantined ones and store both.
 
-    Repeats are found once and stored as pairs of trip ids, so that each of the two tables
-    needs only those ids. ``accepted`` has the columns of the clean table, ``quarantined``
+    Repeats are found once, by way of stored fingerprints, and stored as pairs of trip ids, so
+    that each of the two tables needs only those ids. ``accepted`` has the columns of the clean table, ``quarantined``
     the raw columns with the reasons and the original of a repeat. Every raw trip is in
     exactly one of them.
     """
     spark = raw.sparkSession
     paths = {name: f"{out_dir}/{name}" for name in ("repeats", "quarantined", "accepted")}
-    sinks.write_table(screening.repeated_trips(raw), paths["repeats"])
+    fingerprints = f"{out_dir}/fingerprints"
+    sinks.write_table(screening.shared_fingerprints(raw), fingerprints)
+    sinks.write_table(screening.repeated_trips(raw, shared=spark.read.parquet(fingerprints)), paths["repeats"])
     repeats = spark.read.parquet(paths["repeats"])
     sinks.write_table(screening.screen_trips(raw, repeats, rules), paths["quarantined"])
     sinks.write_table(cleaning.clean_trips(raw, rules).join(repeats, TRIP_ID, "left_anti"), paths["accepted"])

@@ -62,3 +62,24 @@ def test_repeats_with_nulls_and_nan(spark):
     trips = [row(5, "N", float("nan")), row(3, "N", float("nan")), row(4, "n", float("nan")), row(6, None, 0.0), row(7, None, -0.0), row(8, "N", float("nan"))]
     found = screening.repeated_trips(spark.createDataFrame(trips, RAW_TRIP_SCHEMA)).collect()
     assert {(r.trip_id, r.original_trip_id) for r in found} == {(5, 3), (8, 3), (7, 6)}
+
+
+def test_search_for_repeats_leaves_whole_trips_in_place(spark, sf01, scratch):
+    """Whole trips are neither grouped nor shuffled to find the few that may be repeats."""
+    raw = queries.raw_trips(spark, sf01)
+    search = screening.shared_fingerprints(raw)
+    grouped = [line for line in search._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate(" in line]
+    assert grouped and not any("fare_amount" in line for line in grouped)
+    search.write.parquet(f"{scratch}/shared")
+    found = screening.repeated_trips(raw, shared=spark.read.parquet(f"{scratch}/shared"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in plan
+    assert found.exceptAll(screening.repeated_trips(raw)).count() == 0 and found.count() > 0
+
+
+def test_equal_fingerprints_of_different_trips(spark):
+    """Made-up records whose hashes agree because a null leaves a hash as it is; they differ, so none is a repeat."""
+    row = lambda i, tip, toll: (i, *[None] * 13, tip, toll, *[None] * 5)
+    trips = spark.createDataFrame([row(1, 2.0, None), row(2, None, 2.0), row(3, None, 2.0)], RAW_TRIP_SCHEMA)
+    assert screening.shared_fingerprints(trips).count() == 1
+    assert [tuple(r) for r in screening.repeated_trips(trips).collect()] == [(3, 2)]
