@@ -116,7 +116,9 @@ def label_split(
 def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
     """Append the zero-based rank of each row in ``order_by`` order (ties keep sort order).
 
-    The result is checkpointed, so later actions see the same positions.
+    The result is checkpointed, so later actions see the same positions. So are the offsets,
+    one small row per partition, which are sent to the rows: reading the result again neither
+    counts nor shuffles them.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -129,6 +131,7 @@ def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position"
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = F.broadcast(offsets.checkpoint(eager=True))
     local = F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (
         tagged.join(offsets, "_part", "left")

@@ -399,17 +399,22 @@ def run_network(
     shards: int | None = None,
     learning_rate: float = 0.001,
     seed: int = 42,
+    positioned: DataFrame | None = None,
 ) -> JobResult:
     """Neural fare regression: every fifth row in trip_id order is test; inputs and
     label standardized with the statistics of the rows used; test error in dollars.
 
+    ``positioned`` saves sorting the trips again where their fare model rows have been split
+    already, by :func:`~fareline.operators.sampling.modulo_split`; ``max_rows`` does not cut them.
+
     Every sync round trains ``shards`` models side by side and averages them. By default there
     are as many as keep a task's share of a round at :data:`ROWS_PER_SHARD` rows, four at
     least, so more rows mean more tasks, not longer ones. The result depends on the number
     of shards, not on the layout of the input."""
     spark = clean.sparkSession
-    frame = sampling.cap_rows(prepare.fare_model_frame(clean), max_rows, [TRIP_ID])
-    positioned = sampling.modulo_split(frame, [TRIP_ID], 5)
+    if positioned is None:
+        frame = sampling.cap_rows(prepare.fare_model_frame(clean), max_rows, [TRIP_ID])
+        positioned = sampling.modulo_split(frame, [TRIP_ID], 5)
     columns = [*FARE_FEATURES, "label"]
     stats_rows = quality.feature_stats(positioned, columns).collect()
     stats = {r["column"]: (r["mean"], r["std"]) for r in stats_rows}
@@ -506,8 +511,9 @@ def run_network(
 def run_model_comparison(clean: DataFrame, out_dir: str, epochs: int = 1, trees: int = 20, depth: int = 8) -> JobResult:
     """Fit every kind of fare model on the same trips and rank them by their error on the same test trips.
 
-    Every fifth row in trip_id order is test, for the network's job too. ``mean`` predicts the
-    training rows' mean fare, ``tariff`` the quoted fare; ``trees`` is a random forest.
+    Every fifth row in trip_id order is test, for the network's job too; the trips are sorted
+    once. ``mean`` predicts the training rows' mean fare, ``tariff`` the quoted fare; ``trees``
+    is a random forest.
     """
     spark = clean.sparkSession
     split = sampling.modulo_split(prepare.fare_model_frame(clean), [TRIP_ID], 5)
@@ -525,7 +531,7 @@ def run_model_comparison(clean: DataFrame, out_dir: str, epochs: int = 1, trees:
         "tariff": test.withColumn("prediction", fx.estimated_fare("trip_distance", minutes, "is_weekend")),
         "ridge": regression.predict(ridge, test),
         "trees": regression.predict(forest, test),
-        "network": run_network(clean, f"{out_dir}/network", epochs=epochs).outputs["predictions"],
+        "network": run_network(clean, f"{out_dir}/network", epochs=epochs, positioned=split).outputs["predictions"],
     }
     named = [df.select(F.lit(name).alias("model"), "label", F.col("prediction").cast("double")) for name, df in predicted.items()]
     scores = metrics.regression_metrics(reduce(DataFrame.unionByName, named), by=["model"]).withColumnRenamed("row_count", "test_rows")

@@ -8,7 +8,7 @@ import pytest
 from oracle import assert_matches
 from pyspark.sql import functions as F
 
-from fareline.operators import drift
+from fareline.operators import drift, sampling
 from fareline.plans import jobs, queries
 from fareline.sources.trips import read_clean
 
@@ -64,6 +64,13 @@ def test_all_models_are_ranked_on_the_same_trips(spark, sf01, scratch):
     assert all(0 <= r.mae <= r.rmse for r in rows.values())
 
 
+def test_model_comparison_sorts_the_trips_once(spark, sf001, scratch, monkeypatch):
+    sorts, split = [], sampling.modulo_split
+    monkeypatch.setattr(sampling, "modulo_split", lambda *args: sorts.append(args) or split(*args))
+    jobs.run_model_comparison(queries.clean(spark, sf001), scratch, trees=2, depth=2)
+    assert len(sorts) == 1
+
+
 def test_drift_of_odd_columns(spark):
     training = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
     events = spark.createDataFrame([(2, 1), (3, None), (None, None)], "a int, b int")

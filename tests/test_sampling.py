@@ -90,3 +90,16 @@ def test_sample_and_split_with_one_seed_are_independent(spark):
     train, test = sampling.random_split(sample, (0.8, 0.2), 42)
     n = sample.count()
     assert abs(test.count() - 0.2 * n) <= 5 * math.sqrt(0.16 * n) + 1
+
+
+def test_reading_positions_again_does_not_shuffle(spark):
+    """However large the rows seem to the planner, they stay where they are and the offsets come to them."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        out = sampling.with_position(spark.range(100).toDF("trip_id").repartition(5), ["trip_id"])
+        assert "Exchange hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+        assert [r.position for r in out.orderBy("trip_id").collect()] == list(range(100))
+    finally:
+        spark.conf.set(key, before)
